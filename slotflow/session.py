@@ -84,3 +84,17 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def ship_by_value(*modules) -> None:
+    """Serialize functions of ``modules`` by value when they run inside Python workers.
+
+    Executors then need no installed copy of this package for the few
+    operators that run Python per batch (``mapInPandas``).
+    """
+    from pyspark import cloudpickle
+    for module in modules:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
