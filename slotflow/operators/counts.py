@@ -18,19 +18,25 @@ def reel_symbol_counts(spins: DataFrame, keys: Sequence[str] = ("dataset",)) ->
     """Number of spin rows showing each symbol on each reel: keys, reel, symbol, n.
 
     One aggregation over the exploded reels (a single scan, map-side partial
-    counts); only symbols actually seen produce rows.
+    counts).  Every reel also gets an ``Any bars`` row counting the spins with
+    a bar symbol there (0 when none), computed in the same aggregation, so
+    later steps never re-read the spins.
     """
     keys = list(keys)
-    return (spins.select(*keys, F.posexplode("symbols").alias("_pos", "symbol"))
-            .groupBy(*keys, (F.col("_pos") + 1).cast("int").alias("reel"), "symbol")
-            .agg(F.count(F.lit(1)).alias("n")))
+    is_bar = F.col("_s").isin(BAR_SYMBOLS).cast("long")
+    weighted = F.array(F.struct(F.col("_s").alias("symbol"), F.lit(1).cast("long").alias("w")),
+                       F.struct(F.lit(ANY_BARS).alias("symbol"), is_bar.alias("w")))
+    return (spins.select(*keys, F.posexplode("symbols").alias("_pos", "_s"))
+            .select(*keys, (F.col("_pos") + 1).cast("int").alias("reel"), F.inline(weighted))
+            .groupBy(*keys, "reel", "symbol")
+            .agg(F.sum("w").cast("bigint").alias("n")))
 
 
 def with_any_bars(counts: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
     """Replace any stored ``Any bars`` rows by the sum of the bar symbols' rows per reel.
 
-    A reel with no bar row gets no ``Any bars`` row.  Works on the small count
-    table, never on the spins.
+    A reel with no bar row gets no ``Any bars`` row.  Meant for small count
+    tables (saved counts), never for spins.
     """
     keys = list(keys)
     base = counts.where(F.col("symbol") != F.lit(ANY_BARS))
@@ -43,25 +49,23 @@ def with_any_bars(counts: DataFrame, keys: Sequence[str] = ("dataset",)) -> Data
 def named_symbol_counts(spin_counts: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
     """Counts of the seven named symbols plus the ``Any bars`` class; zero counts have no row."""
     keys = list(keys)
-    named = spin_counts.where(F.col("symbol").isin(NAMED_SYMBOLS)).select(*keys, "symbol", "reel", "n")
-    return with_any_bars(named, keys)
+    return (spin_counts.where(F.col("symbol").isin(NAMED_SYMBOLS + [ANY_BARS]) & (F.col("n") > 0))
+            .select(*keys, "symbol", "reel", "n"))
 
 
 def exact_symbol_counts(spin_counts: DataFrame, keys: Sequence[str] = ("dataset",),
                         reels: int = 3) -> DataFrame:
     """Counts of every symbol seen in a group on every reel, zeros filled in, plus ``Any bars``.
 
-    The grid is (symbols seen in the group + Any bars) x reels; it is built
-    from the small count table only.
+    Built from the small count table alone: a symbol seen on any reel gets a
+    row on every reel.
     """
     keys = list(keys)
-    counted = with_any_bars(spin_counts.select(*keys, "symbol", "reel", "n"), keys)
-    symbols = (spin_counts.select(*keys, "symbol")
-               .unionByName(spin_counts.select(*keys).distinct().withColumn("symbol", F.lit(ANY_BARS)))
-               .distinct())
-    grid = symbols.withColumn("reel", F.explode(F.sequence(F.lit(1), F.lit(reels))))
-    return (grid.join(counted, [*keys, "symbol", "reel"], "left")
-            .select(*keys, "symbol", "reel", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    aligned = spin_counts.groupBy(*keys, "symbol").agg(
+        F.array(*[F.coalesce(F.sum(F.when(F.col("reel") == i, F.col("n"))), F.lit(0)).cast("bigint")
+                  for i in range(1, reels + 1)]).alias("_n"))
+    return aligned.select(*keys, "symbol", F.posexplode("_n").alias("_pos", "n")).select(
+        *keys, "symbol", (F.col("_pos") + 1).cast("int").alias("reel"), "n")
 
 
 def saved_counts(reel_counts: DataFrame) -> DataFrame:
@@ -72,7 +76,8 @@ def saved_counts(reel_counts: DataFrame) -> DataFrame:
 
 def saved_named_counts(reel_counts: DataFrame) -> DataFrame:
     """Saved counts of the seven named symbols with ``Any bars`` recomputed from the bar rows."""
-    return named_symbol_counts(saved_counts(reel_counts))
+    named = saved_counts(reel_counts).where(F.col("symbol").isin(NAMED_SYMBOLS))
+    return with_any_bars(named)
 
 
 def scale_counts(counts: DataFrame, divisor: int = 10) -> DataFrame:

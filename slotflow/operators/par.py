@@ -71,21 +71,6 @@ def scaled_awards(paytable: DataFrame, codes: DataFrame, factors: Sequence[int])
                          F.when(F.col("award").isNull(), F.lit(1).cast("bigint")).otherwise(scaled).alias("scaled"))
 
 
-def _lines(aligned: DataFrame, totals: DataFrame, paytable: DataFrame, keys: list[str],
-           exact: bool, reels: int) -> DataFrame:
-    pay = sized_broadcast(paytable.select("code", "symbol", "run_length", "award"))
-    if exact:
-        groups = totals.select(*keys)
-        lines = (groups.crossJoin(pay)
-                 .join(aligned, [*keys, "symbol"], "left")
-                 .join(totals, keys, "inner"))
-        for i in range(1, reels + 1):
-            lines = lines.withColumn(f"n{i}", F.coalesce(F.col(f"n{i}"), F.lit(0).cast("bigint")))
-    else:
-        lines = aligned.join(pay, "symbol", "inner").join(totals, keys, "inner")
-    return lines
-
-
 def _sheet(lines: DataFrame, keys: list[str], reels: int) -> DataFrame:
     k = F.col("run_length")
     cols = []
@@ -111,32 +96,48 @@ def _sheet(lines: DataFrame, keys: list[str], reels: int) -> DataFrame:
     return sheet.select(*keys, *PAR_COLUMNS)
 
 
+def _paytable(paytable: DataFrame) -> DataFrame:
+    return sized_broadcast(paytable.select("code", "symbol", "run_length", "award"))
+
+
 def par_sheet(counts: DataFrame, paytable: DataFrame, keys: Sequence[str] = ("dataset",),
               reels: int = 3) -> DataFrame:
     """PAR sheet by the reference formula from named counts (with ``Any bars``).
 
     A symbol without a row on every reel is dropped; ``T[i]`` sums the kept
-    symbols on reel ``i``, ``Any bars`` included.
+    symbols on reel ``i``, ``Any bars`` included (a window over the few
+    aligned rows of each group).
     """
     keys = list(keys)
     aligned = align_reels(counts, keys, reels)
     kept = aligned.where(F.greatest(*[F.col(f"n{i}").isNull() for i in range(1, reels + 1)]) == F.lit(False))
-    totals = kept.groupBy(*keys).agg(
-        *[F.sum(f"n{i}").cast("bigint").alias(f"total{i}") for i in range(1, reels + 1)])
-    return _sheet(_lines(kept, totals, paytable, keys, False, reels), keys, reels)
+    group = Window.partitionBy(*keys)
+    for i in range(1, reels + 1):
+        kept = kept.withColumn(f"total{i}", F.sum(f"n{i}").over(group).cast("bigint"))
+    return _sheet(kept.join(_paytable(paytable), "symbol", "inner"), keys, reels)
 
 
-def par_sheet_exact(counts: DataFrame, spins_per_group: DataFrame, paytable: DataFrame,
-                    keys: Sequence[str] = ("dataset",), reels: int = 3) -> DataFrame:
-    """PAR sheet without the double count: every pay line, zeros filled, ``T[i]`` = spins.
+def par_sheet_exact(counts: DataFrame, paytable: DataFrame, keys: Sequence[str] = ("dataset",),
+                    reels: int = 3) -> DataFrame:
+    """PAR sheet without the double count: every pay line, zeros filled, ``T[i]`` = distinct spins.
 
-    ``spins_per_group`` holds keys and ``spins`` (distinct spins of the group).
+    ``counts`` are per-reel counts of every symbol (``reel_symbol_counts``).
+    Each group's counts are folded into one small symbol map, crossed with the
+    broadcast paytable, so every line appears even for a symbol never seen.
     """
     keys = list(keys)
     aligned = align_reels(counts, keys, reels)
-    totals = spins_per_group.select(*keys, *[F.col("spins").cast("bigint").alias(f"total{i}")
-                                            for i in range(1, reels + 1)])
-    return _sheet(_lines(aligned, totals, paytable, keys, True, reels), keys, reels)
+    real = F.col("symbol") != F.lit(ANY_BARS)
+    per_group = aligned.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            "symbol", F.array(*[F.coalesce(F.col(f"n{i}"), F.lit(0)) for i in range(1, reels + 1)])))).alias("_m"),
+        F.sum(F.when(real, F.col("n1"))).cast("bigint").alias("_spins"))
+    lines = per_group.crossJoin(_paytable(paytable))
+    lines = lines.select(*keys, "code", "symbol", "run_length", "award",
+                         *[F.coalesce(F.get(F.try_element_at("_m", F.col("symbol")), i - 1),
+                                      F.lit(0)).cast("bigint").alias(f"n{i}") for i in range(1, reels + 1)],
+                         *[F.col("_spins").alias(f"total{i}") for i in range(1, reels + 1)])
+    return _sheet(lines, keys, reels)
 
 
 def rtp_report(par: DataFrame, keys: Sequence[str] = ("dataset",), run_at: Column | None = None,

@@ -45,33 +45,34 @@ def distinct_three_reel(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.three_reel(distinct_spins(spark, data_dir))
 
 
+def _reel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.reel_symbol_counts(distinct_three_reel(spark, data_dir))
+
+
 def symbol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the seven named symbols and Any bars per dataset and reel (reference form)."""
-    counts = C.reel_symbol_counts(distinct_three_reel(spark, data_dir))
-    return C.named_symbol_counts(counts).select("dataset", "symbol", "reel", "n")
+    return C.named_symbol_counts(_reel_counts(spark, data_dir))
 
 
 def symbol_counts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every symbol seen per dataset and reel, zeros filled, plus Any bars."""
-    counts = C.reel_symbol_counts(distinct_three_reel(spark, data_dir))
-    return C.exact_symbol_counts(counts).select("dataset", "symbol", "reel", "n")
-
-
-def _spins_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_three_reel(spark, data_dir).groupBy("dataset").agg(F.count(F.lit(1)).alias("spins"))
+    return C.exact_symbol_counts(_reel_counts(spark, data_dir)).select("dataset", "symbol", "reel", "n")
 
 
 def reel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reel totals per dataset under the reference formula and the exact one."""
-    spins = _spins_per_dataset(spark, data_dir)
-    aligned = P.align_reels(symbol_counts(spark, data_dir))
-    kept = aligned.where(F.col("n1").isNotNull() & F.col("n2").isNotNull() & F.col("n3").isNotNull())
-    compat = kept.groupBy("dataset").agg(*[F.sum(f"n{i}").cast("bigint").alias(f"t{i}") for i in (1, 2, 3)])
-    per_reel = (spins.join(compat, "dataset", "left")
-                .select("dataset", F.inline(F.array(*[
-                    F.struct(F.lit(i).alias("reel"), F.col(f"t{i}").alias("total_compat"),
-                             F.col("spins").cast("bigint").alias("total_exact")) for i in (1, 2, 3)]))))
-    return per_reel.select("dataset", "reel", "total_compat", "total_exact")
+    aligned = P.align_reels(_reel_counts(spark, data_dir))
+    named = F.col("symbol").isin(C.NAMED_SYMBOLS + [C.ANY_BARS])
+    on_all = named & F.col("n1").isNotNull() & F.col("n2").isNotNull() & F.col("n3").isNotNull() & (
+        F.col("n1") > 0) & (F.col("n2") > 0) & (F.col("n3") > 0)
+    real = F.col("symbol") != F.lit(C.ANY_BARS)
+    per_dataset = aligned.groupBy("dataset").agg(
+        *[F.sum(F.when(on_all, F.col(f"n{i}"))).cast("bigint").alias(f"t{i}") for i in (1, 2, 3)],
+        F.sum(F.when(real, F.col("n1"))).cast("bigint").alias("spins"))
+    rows = per_dataset.select("dataset", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("reel"), F.col(f"t{i}").alias("total_compat"), F.col("spins").alias("total_exact"))
+        for i in (1, 2, 3)])))
+    return rows.select("dataset", "reel", "total_compat", "total_exact")
 
 
 def par_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +87,7 @@ def rtp_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rtp_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-dataset PAR sheet and RTP without the double count of bar symbols."""
-    counts = symbol_counts_exact(spark, data_dir)
-    sheet = P.par_sheet_exact(counts, _spins_per_dataset(spark, data_dir), read_table(spark, data_dir, "paytable"))
+    sheet = P.par_sheet_exact(_reel_counts(spark, data_dir), read_table(spark, data_dir, "paytable"))
     return P.rtp_report(sheet, run_at=F.current_timestamp())
 
 
@@ -135,9 +135,9 @@ def scaled_par_sheet(spark: SparkSession, data_dir: str, factor: int = 2, diviso
 def rtp_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """RTP per dataset under the reference and the exact formula, and their gap."""
     compat = P.rtp_summary(rtp_report(spark, data_dir)).select("dataset", F.col("rtp").alias("rtp_compat"))
-    exact = P.rtp_summary(rtp_report_exact(spark, data_dir)).select("dataset", F.col("rtp").alias("rtp_exact"))
-    spins = _spins_per_dataset(spark, data_dir)
-    both = compat.join(exact, "dataset", "full_outer").join(spins, "dataset", "left")
+    exact = rtp_report_exact(spark, data_dir).groupBy("dataset").agg(
+        F.first("total1").alias("spins"), F.first("rtp").alias("rtp_exact"))
+    both = compat.join(exact, "dataset", "full_outer")
     return both.select("dataset", F.coalesce(F.col("spins"), F.lit(0)).cast("bigint").alias("spins"),
                        "rtp_compat", "rtp_exact", (F.col("rtp_exact") - F.col("rtp_compat")).alias("gap"))
 
@@ -147,9 +147,8 @@ def rtp_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["dataset", "day"]
     spins = (distinct_three_reel(spark, data_dir).where(F.col("ts").isNotNull())
              .withColumn("day", F.to_date("ts")))
-    counts = C.exact_symbol_counts(C.reel_symbol_counts(spins, keys), keys)
-    per_day = spins.groupBy(*keys).agg(F.count(F.lit(1)).alias("spins"))
-    sheet = P.par_sheet_exact(counts, per_day, read_table(spark, data_dir, "paytable"), keys)
-    summary = P.rtp_summary(P.rtp_report(sheet, keys), keys)
-    return (summary.join(per_day, keys, "inner")
+    sheet = P.par_sheet_exact(C.reel_symbol_counts(spins, keys), read_table(spark, data_dir, "paytable"), keys)
+    report = P.rtp_report(sheet, keys)
+    return (report.groupBy(*keys).agg(F.first("total1").alias("spins"), F.first("total_out").alias("total_out"),
+                                      F.first("cycles").alias("cycles"), F.first("rtp").alias("rtp"))
             .select("dataset", "day", F.col("spins").cast("bigint").alias("spins"), "total_out", "cycles", "rtp"))

@@ -87,19 +87,22 @@ def parse_wager_lines(selected: DataFrame, zone: str = "UTC") -> DataFrame:
         .when(rec["creditsWagered"].isNull(), F.lit("creditsWagered is not an integer"))
         .when(rec["creditsWon"].isNull(), F.lit("creditsWon is not an integer"))
     )
+    parsed = F.struct(
+        F.transform(reels, lambda r: r["symbol"]).alias("symbols"),
+        rec["creditsTotal"].alias("credits_total"),
+        rec["creditsWagered"].alias("credits_wagered"),
+        rec["creditsWon"].alias("credits_won"),
+        rec["wagerOutcome"].alias("outcome"),
+        parse_log_time(rec["time"], F.col("time_format"), zone).alias("ts"),
+        reason.alias("reason"),
+    )
+    # The parsed record is emitted through a one-row generator: filters on its
+    # fields (accepted vs rejected) then stay above it instead of being pushed
+    # into the scan with the JSON parse inlined once per referenced field.
     return (
         selected.withColumn("_arr", _parse_candidates(F.col("line")))
         .withColumn("_rec", _single_object(F.col("line"), F.col("_arr")))
-        .select(
-            "line_id", "dataset", "file",
-            F.transform(reels, lambda r: r["symbol"]).alias("symbols"),
-            rec["creditsTotal"].alias("credits_total"),
-            rec["creditsWagered"].alias("credits_wagered"),
-            rec["creditsWon"].alias("credits_won"),
-            rec["wagerOutcome"].alias("outcome"),
-            parse_log_time(rec["time"], F.col("time_format"), zone).alias("ts"),
-            reason.alias("reason"),
-        )
+        .select("line_id", "dataset", "file", F.inline(F.array(parsed)))
     )
 
 
