@@ -121,6 +121,9 @@ def par_sheet_exact(counts: DataFrame, paytable: DataFrame, keys: Sequence[str]
                     reels: int = 3) -> DataFrame:
     """PAR sheet without the double count: every pay line, zeros filled, ``T[i]`` = distinct spins.
 
+    ``T[i]`` sums the real symbols (not ``Any bars``) on reel ``i``; every spin
+    shows one symbol per reel, so this is the number of distinct spins.
+
     ``counts`` are per-reel counts of every symbol (``reel_symbol_counts``).
     Each group's counts are folded into one small symbol map, crossed with the
     broadcast paytable, so every line appears even for a symbol never seen.
@@ -131,12 +134,12 @@ def par_sheet_exact(counts: DataFrame, paytable: DataFrame, keys: Sequence[str]
     per_group = aligned.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct(
             "symbol", F.array(*[F.coalesce(F.col(f"n{i}"), F.lit(0)) for i in range(1, reels + 1)])))).alias("_m"),
-        F.sum(F.when(real, F.col("n1"))).cast("bigint").alias("_spins"))
+        *[F.sum(F.when(real, F.col(f"n{i}"))).cast("bigint").alias(f"total{i}") for i in range(1, reels + 1)])
     lines = per_group.crossJoin(_paytable(paytable))
     lines = lines.select(*keys, "code", "symbol", "run_length", "award",
                          *[F.coalesce(F.get(F.try_element_at("_m", F.col("symbol")), i - 1),
                                       F.lit(0)).cast("bigint").alias(f"n{i}") for i in range(1, reels + 1)],
-                         *[F.col("_spins").alias(f"total{i}") for i in range(1, reels + 1)])
+                         *[F.col(f"total{i}") for i in range(1, reels + 1)])
     return _sheet(lines, keys, reels)
 
 
