@@ -36,7 +36,7 @@ def like_pairs_compat(rows: DataFrame) -> DataFrame:
     wide = F.coalesce(F.octet_length(F.get(raw, 2)) > 1, F.lit(False))
     first = F.get(f, 1)
     rest = F.array_distinct(F.slice(f, 2, F.greatest(F.size(f) - 1, F.lit(1))))
-    pairs = F.array_union(
+    pairs = F.concat(
         F.array(F.struct(first.alias("item"), F.lit(1).alias("copy"))),
         F.when(wide, F.transform(rest, lambda x: F.struct(
             x.alias("item"), F.when(x.eqNullSafe(first), F.lit(2)).otherwise(F.lit(1)).alias("copy"))))

@@ -76,7 +76,10 @@ def kv_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_event_documents(spark: SparkSession, data_dir: str, min_level: str = "INFO") -> DataFrame:
     """Index documents of events at or above ``min_level``."""
-    return LG.log_documents(LG.one_per_event(_events(spark, data_dir)), min_level)
+    events = _events(spark, data_dir)
+    floor = LG.LEVELS.index(min_level.upper()) + 1
+    kept = events.where(LG.level_rank(F.col("level")) >= floor)
+    return LG.log_documents(LG.one_per_event(kept), min_level)
 
 
 def reel_event_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,23 +48,29 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_STATE: dict[str, str] = {}
+
+
 def state_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and written intermediates.
 
-    On a cluster this is ``spark.checkpoint.dir`` as configured for the session.
-    Only when the setting is absent (a local run or a test) a private folder is
-    created and recorded in the session, so later calls agree.
+    On a cluster this is ``spark.checkpoint.dir`` as configured for the session
+    (or the context's checkpoint folder).  Only when neither is set (a local
+    run or a test) a private folder is created once per application and used
+    as the context's checkpoint folder, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="slotflow-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    app = sc.applicationId
+    if app not in _LOCAL_STATE:
+        _LOCAL_STATE[app] = tempfile.mkdtemp(prefix="slotflow-state-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(_LOCAL_STATE[app])
+    return _LOCAL_STATE[app]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
