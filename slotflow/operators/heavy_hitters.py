@@ -9,7 +9,8 @@ counters over tasks and adding back ``sum(c_p)`` gives, for every item,
     n <= n_est <= n + N / (k + 1)
 
 so with ``k + 1 >= 1 / eps`` the over-estimate is at most ``eps * N``.  Only
-``k`` rows per task are shuffled, whatever the number of distinct items.
+``k`` rows per task are shuffled, whatever the number of distinct items, and
+the input is read once.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.session import ship_by_value
+from slotflow.session import ship_by_value, state_root
 
 SUMMARY_SCHEMA = "item string, cnt long, slack long, total long"
 
@@ -64,10 +65,15 @@ def frequent_items(items: DataFrame, support: float, eps: float, column: str = "
     import sys
     ship_by_value(sys.modules[__name__])
     k = int(1.0 / eps) + 1
+    state_root(items.sparkSession)
     summaries = items.select(F.col(column).alias("item")).mapInPandas(_summarize(k), SUMMARY_SCHEMA)
-    totals = summaries.agg(F.sum("slack").alias("slack"), F.sum("total").alias("total"))
-    counters = (summaries.where(F.col("item").isNotNull())
-                .groupBy("item").agg(F.sum("cnt").alias("cnt")))
+    # The summaries (at most k rows per task) are written once to the shared
+    # checkpoint folder, so the data is read in a single pass even though both
+    # the counters and the totals are derived from them.
+    merged = summaries.checkpoint(eager=True).groupBy("item").agg(F.sum("cnt").alias("cnt"), F.sum("slack").alias("slack"),
+                                           F.sum("total").alias("total"))
+    totals = merged.where(F.col("item").isNull()).select("slack", "total")
+    counters = merged.where(F.col("item").isNotNull()).select("item", "cnt")
     est = counters.crossJoin(F.broadcast(totals))
     return (est.select("item", (F.col("cnt") + F.col("slack")).cast("bigint").alias("n_est"), "total")
             .where(F.col("n_est") >= F.lit(support) * F.col("total"))
