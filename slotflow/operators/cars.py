@@ -7,32 +7,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotflow.session import sized_broadcast
+from slotflow.session import sized_broadcast, state_root
+
+
+def _level_positions(levels: DataFrame) -> DataFrame:
+    """Give every price level a global position in (group, price) order.
+
+    Levels are range-partitioned and sorted, written once to the shared
+    checkpoint folder (so positions are stable if tasks are retried), and
+    numbered by per-partition offsets: a hot group spreads over as many range
+    partitions as its size needs instead of sitting in one task.
+    """
+    spark = levels.sparkSession
+    state_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (levels.repartitionByRange(parts, "_g", "_p").sortWithinPartitions("_g", "_p")
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    # One row per partition: bounded by the partition count.
+    return (ordered.join(F.broadcast(offsets.select("_pid", "_off", "_first")), "_pid")
+            .select("_g", "_p", "_ids", (F.col("_off") + F.col("_mid") - F.col("_first")).alias("_gi")))
 
 
 def nearest_by_price(items: DataFrame, k: int = 5, id_col: str = "trim_id", group_col: str = "cluster",
                      price_col: str = "msrp") -> DataFrame:
     """For each item, the ``k`` other items of its group with the closest price.
 
-    Ranked by absolute difference, then other id.  No quadratic join: items are
-    collapsed into price levels (distinct prices, keeping the k+1 smallest ids
-    of each, a per-group top-k that runs before the shuffle), each level looks
-    at the k levels on either side through a bounded window frame, and keeps
-    its k+1 best candidates.  Each item then drops itself from its level's
-    list.  Work per item is O(k^2) whatever the group size; equal prices are
-    handled exactly because within a level candidates are ordered by id.
+    Ranked by absolute difference, then other id.  No quadratic join and no
+    task holding a whole group: items collapse into price levels (distinct
+    prices keeping their k+1 smallest ids, a per-group top-k that runs before
+    the shuffle); each level gets a global position in price order; the k
+    levels on either side are fetched by equi-joins on that unique position;
+    each level keeps its k+1 best candidates and each item drops itself.
+    Work per item is O(k^2) whatever the group size; equal prices are exact
+    because candidates within a level are ordered by id.
     """
     priced = items.where(F.col(price_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(group_col).alias("_g"), F.col(price_col).cast("double").alias("_p"))
     ranked = priced.withColumn("_rn", F.row_number().over(Window.partitionBy("_g", "_p").orderBy("_id")))
     levels = (ranked.where(F.col("_rn") <= k + 1).groupBy("_g", "_p")
               .agg(F.sort_array(F.collect_list("_id")).alias("_ids")))
-    around = Window.partitionBy("_g").orderBy("_p").rowsBetween(-k, k)
-    levels = levels.withColumn("_near", F.collect_list(F.struct("_p", "_ids")).over(around))
-    cands = F.flatten(F.transform("_near", lambda lv: F.transform(lv["_ids"], lambda i: F.struct(
-        F.abs(lv["_p"] - F.col("_p")).alias("diff"), i.alias("other_id")))))
-    levels = levels.select("_g", "_p", F.slice(F.sort_array(cands), 1, k + 1).alias("_best"))
-    joined = priced.join(levels, ["_g", "_p"], "inner")
+    pos = _level_positions(levels)
+    wanted = pos.select("_g", "_p", F.explode(F.sequence(F.col("_gi") - k, F.col("_gi") + k)).alias("_t"))
+    near = pos.select(F.col("_gi").alias("_t"), F.col("_g").alias("_g2"), F.col("_p").alias("_p2"), "_ids")
+    cands = (wanted.join(near, "_t").where(F.col("_g") == F.col("_g2"))
+             .select("_g", "_p", F.abs(F.col("_p2") - F.col("_p")).alias("diff"),
+                     F.explode("_ids").alias("other_id")))
+    per_level = Window.partitionBy("_g", "_p").orderBy("diff", "other_id")
+    best = (cands.withColumn("_r", F.row_number().over(per_level)).where(F.col("_r") <= k + 1)
+            .groupBy("_g", "_p").agg(F.sort_array(F.collect_list(F.struct("diff", "other_id"))).alias("_best")))
+    joined = priced.join(best, ["_g", "_p"], "inner")
     mine = F.slice(F.filter("_best", lambda c: c["other_id"] != F.col("_id")), 1, k)
     return (joined.select("_id", F.posexplode(mine).alias("_pos", "_c"))
             .select(F.col("_id").alias(id_col), (F.col("_pos") + 1).cast("int").alias("rank"),

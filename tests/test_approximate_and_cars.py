@@ -112,3 +112,15 @@ def test_page_fields(spark):
     assert "world" in got[1]["body_text"] and "var s" not in got[1]["body_text"]
     assert got[1]["body_html"].startswith("<ul class='nav-list main'>")
     assert got[2]["title"] is None and got[2]["nav_links"] == []
+
+
+def test_nearest_by_price_in_one_huge_cluster(spark):
+    rng = random.Random(11)
+    rows = [(i, 7, float(rng.randrange(400))) for i in range(1500)] + [(5000, 8, 1.0)]
+    df = spark.createDataFrame(rows, "trim_id long, cluster long, msrp double").repartition(6)
+    got = {}
+    for r in CA.nearest_by_price(df, 5).collect():
+        got.setdefault(r["trim_id"], []).append((r["rank"], r["other_id"], r["diff"]))
+    want = _brute_nearest(rows, 5)
+    assert {t: [(o, d) for _, o, d in sorted(v)] for t, v in got.items()} == want
+    assert 5000 not in got
