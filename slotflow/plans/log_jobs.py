@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotflow.operators import logs as LG
 from slotflow.session import use_utc
-from slotflow.sources.tables import read_table
+from slotflow.sources.tables import read_table, spread
 
 
 def _server(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +103,4 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_fields(spark: SparkSession, data_dir: str, url_regex: str = r"^https?://") -> DataFrame:
     """Title, body text, body HTML and navigation link texts of crawled pages."""
     from slotflow.operators.pages import extract_page_fields
-    return extract_page_fields(read_table(spark, data_dir, "web_pages"), url_regex)
+    return extract_page_fields(spread(read_table(spark, data_dir, "web_pages")), url_regex)

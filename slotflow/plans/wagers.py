@@ -16,14 +16,14 @@ from slotflow.operators import par as P
 from slotflow.operators import spins as S
 from slotflow.session import use_utc
 from slotflow.sources import wagers as W
-from slotflow.sources.tables import read_table
+from slotflow.sources.tables import read_table, spread
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     lines = read_table(spark, data_dir, "wager_lines")
     manifest = read_table(spark, data_dir, "log_manifest")
-    return W.parse_wager_lines(W.select_wager_lines(lines, manifest))
+    return W.parse_wager_lines(spread(W.select_wager_lines(lines, manifest)))
 
 
 def flat_spins(spark: SparkSession, data_dir: str) -> DataFrame:

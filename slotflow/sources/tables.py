@@ -32,3 +32,19 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch:
             .option("maxFilesPerTrigger", files_per_batch)
             .option("pathGlobFilter", os.path.basename(path))
             .parquet(os.path.dirname(path) or "."))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the default parallelism).
+
+    Only inputs that arrive in fewer splits than that (a small table, or one
+    large unsplittable file) are redistributed round-robin; a large input with
+    many splits is left as it is, so no shuffle is added where parallelism
+    already exists.  Used before CPU-heavy per-row parsing.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
