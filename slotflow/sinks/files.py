@@ -41,9 +41,3 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
-
-
-def read_delimited(spark, path: str, schema: str, sep: str = "\t") -> DataFrame:
-    """Typed delimited scan without quoting: empty, missing or uncastable fields become null."""
-    return (spark.read.schema(schema).option("sep", sep).option("quote", "")
-            .option("mode", "PERMISSIVE").option("nullValue", "").csv(path))

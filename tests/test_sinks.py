@@ -13,7 +13,8 @@ import pytest
 from slotflow.operators import documents as D
 from slotflow.plans import spins, wagers
 from slotflow.session import ship_by_value
-from slotflow.sinks.files import read_delimited, write_delimited, write_json
+from slotflow.sinks.files import write_delimited, write_json
+from slotflow.sources.text import read_delimited
 from slotflow.sinks.index import MissingIndexError, deliver_documents, write_bulk_files
 
 
