@@ -12,7 +12,8 @@ def col_of(c) -> Column:
 
 def strip_chars(c, chars: str = " \t") -> Column:
     """Remove the given characters from both ends (``trim`` only removes spaces)."""
-    cls = "".join("\\t" if ch == "\t" else ("\\s" if ch == "ws" else ch) for ch in chars)
+    import re
+    cls = "".join(re.escape(ch) if ch != "\t" else "\\t" for ch in chars)
     return F.regexp_replace(col_of(c), f"^[{cls}]+|[{cls}]+$", "")
 
 
@@ -31,11 +32,6 @@ def split_fields(c, sep: str, limit: int = -1) -> Column:
     return F.split(col_of(c), re.escape(sep), limit)
 
 
-def field(fields: Column, i: int) -> Column:
-    """Field ``i`` (0-based) of a split array, null when the row is too short."""
-    return F.get(fields, i)
-
-
 def strip_trailing(c, ch: str) -> Column:
     import re
     return F.regexp_replace(col_of(c), re.escape(ch) + "+$", "")
@@ -52,7 +48,3 @@ def iso_utc_micros(ts) -> Column:
     Assumes a UTC session time zone (see ``slotflow.session.use_utc``).
     """
     return F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-
-
-def iso_utc_millis(ts) -> Column:
-    return F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")

@@ -152,3 +152,21 @@ def rtp_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return (report.groupBy(*keys).agg(F.first("total1").alias("spins"), F.first("total_out").alias("total_out"),
                                       F.first("cycles").alias("cycles"), F.first("rtp").alias("rtp"))
             .select("dataset", "day", F.col("spins").cast("bigint").alias("spins"), "total_out", "cycles", "rtp"))
+
+
+def observed_rtp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed payback per dataset (credits won / credits wagered over distinct three-reel spins)
+    next to the model RTP of both formulas.
+
+    The model figure assumes independent reels and ignores actual wins, so the
+    two differ; a large gap on a big sample points at a paytable or reel-strip
+    mismatch between the model and the game as played.
+    """
+    spins = distinct_three_reel(spark, data_dir).groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("spins"), F.sum("credits_wagered").cast("bigint").alias("credits_wagered"),
+        F.sum("credits_won").cast("bigint").alias("credits_won"))
+    model = rtp_mode_comparison(spark, data_dir).select("dataset", "rtp_compat", "rtp_exact")
+    return spins.join(model, "dataset", "left").select(
+        "dataset", F.col("spins").cast("bigint").alias("spins"), "credits_wagered", "credits_won",
+        F.when(F.col("credits_wagered") > 0, F.lit(100.0) * F.col("credits_won") / F.col("credits_wagered"))
+        .alias("observed_rtp"), "rtp_compat", "rtp_exact")
