@@ -10,6 +10,7 @@ from slotflow.operators import documents as D
 from slotflow.operators import spins as S
 from slotflow.plans import wagers as PW
 from slotflow.sources import wagers as W
+from slotflow.session import sized_broadcast, use_utc
 from slotflow.sources.tables import read_table
 
 
@@ -85,34 +86,55 @@ def product_quotient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, accepted and rejected lines per log file, listed or not."""
+    """Lines, accepted and rejected lines per log file, listed or not, in one scan of the logs.
+
+    Lines are left-joined to the (broadcast) manifest; only lines of listed,
+    non-skipped files are parsed, and one aggregation per file counts them.
+    """
+    use_utc(spark)
     manifest = W.normalize_manifest(read_table(spark, data_dir, "log_manifest"))
-    lines = read_table(spark, data_dir, "wager_lines")
-    per_file = lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
-    outcome = (PW.parsed_lines(spark, data_dir).groupBy("file")
-               .agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-                    F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected")))
-    listed = manifest.select("file", "dataset", F.col("skipped").alias("skip"), F.lit(True).alias("listed"))
-    both = listed.join(per_file, "file", "full_outer").join(outcome, "file", "left")
+    lines = read_table(spark, data_dir, "wager_lines").select("line_id", "file", "line")
+    listed = manifest.select("file", "dataset", "time_format", F.col("skipped").alias("skip"),
+                             F.lit(True).alias("listed"))
+    joined = lines.join(sized_broadcast(listed), "file", "left")
     processed = F.col("listed").isNotNull() & ~F.coalesce(F.col("skip"), F.lit(True))
+    # Lines of unlisted or skipped files are blanked before parsing, so the one
+    # scan parses only what it must.
+    marked = joined.withColumn("_proc", processed).withColumn("line", F.when(F.col("_proc"), F.col("line")))
+    per_file = (W.parse_wager_lines(marked, keep=("_proc",)).groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("_proc") & F.col("reason").isNull(), 1)).alias("accepted"),
+        F.count(F.when(F.col("_proc") & F.col("reason").isNotNull(), 1)).alias("rejected")))
+    both = listed.drop("time_format").join(per_file, "file", "full_outer")
+    done = F.col("listed").isNotNull() & ~F.coalesce(F.col("skip"), F.lit(True))
     return both.select(
         "file", F.coalesce("listed", F.lit(False)).alias("listed"), "dataset", "skip",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.when(processed, F.coalesce("accepted", F.lit(0))).cast("bigint").alias("accepted"),
-        F.when(processed, F.coalesce("rejected", F.lit(0))).cast("bigint").alias("rejected"))
+        F.when(done, F.coalesce("accepted", F.lit(0))).cast("bigint").alias("accepted"),
+        F.when(done, F.coalesce("rejected", F.lit(0))).cast("bigint").alias("rejected"))
 
 
 def wager_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per non-skipped dataset: files, lines, accepted, distinct, null times and time range."""
+    """Per non-skipped dataset: files, lines, accepted, distinct, null times and time range.
+
+    One scan and one shuffle: parsed lines are grouped by dataset, acceptance
+    and spin key (rejected lines collapse into one group per dataset), and
+    every figure is derived from those groups.
+    """
     manifest = W.normalize_manifest(read_table(spark, data_dir, "log_manifest")).where(~F.col("skipped"))
     files = manifest.groupBy("dataset").agg(F.count_distinct("file").alias("files"))
-    lines = (read_table(spark, data_dir, "wager_lines").join(manifest.select("file", "dataset"), "file")
-             .groupBy("dataset").agg(F.count(F.lit(1)).alias("lines")))
-    flat = PW.flat_spins(spark, data_dir).groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("accepted"), F.count(F.when(F.col("ts").isNull(), 1)).alias("null_ts"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    distinct = PW.distinct_spins(spark, data_dir).groupBy("dataset").agg(F.count(F.lit(1)).alias("distinct"))
-    out = files.join(lines, "dataset", "left").join(flat, "dataset", "left").join(distinct, "dataset", "left")
+    parsed = PW.parsed_lines(spark, data_dir)
+    ok = F.col("reason").isNull()
+    keys = [F.when(ok, F.col(c)).alias(c) for c in W.SPIN_KEY if c != "dataset"]
+    groups = parsed.groupBy("dataset", ok.alias("_ok"), *keys).agg(F.count(F.lit(1)).alias("_copies"))
+    acc = F.col("_ok")
+    summary = groups.groupBy("dataset").agg(
+        F.sum("_copies").alias("lines"),
+        F.sum(F.when(acc, F.col("_copies"))).alias("accepted"),
+        F.count(F.when(acc, 1)).alias("distinct"),
+        F.sum(F.when(acc & F.col("ts").isNull(), F.col("_copies"))).alias("null_ts"),
+        F.min(F.when(acc, F.col("ts"))).alias("first_ts"), F.max(F.when(acc, F.col("ts"))).alias("last_ts"))
+    out = files.join(summary, "dataset", "left")
     return out.select("dataset", F.col("files").cast("bigint"),
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                         for c in ("lines", "accepted", "distinct", "null_ts")],

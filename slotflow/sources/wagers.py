@@ -68,11 +68,11 @@ def _single_object(line: Column, candidates: Column) -> Column:
     return F.when(F.ltrim(line).startswith("{") & (F.size(candidates) == 1), candidates[0])
 
 
-def parse_wager_lines(selected: DataFrame, zone: str = "UTC") -> DataFrame:
+def parse_wager_lines(selected: DataFrame, zone: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse selected wager lines; ``reason`` is null for accepted lines.
 
     Output: line_id, dataset, file, symbols, credits_total, credits_wagered,
-    credits_won, outcome, ts, reason.  ``ts`` is the record time read in
+    credits_won, outcome, ts, reason (plus the ``keep`` columns).  ``ts`` is the record time read in
     ``zone`` by the file's format; a time that does not match gives null and
     the spin is still accepted.
     """
@@ -102,7 +102,7 @@ def parse_wager_lines(selected: DataFrame, zone: str = "UTC") -> DataFrame:
     return (
         selected.withColumn("_arr", _parse_candidates(F.col("line")))
         .withColumn("_rec", _single_object(F.col("line"), F.col("_arr")))
-        .select("line_id", "dataset", "file", F.inline(F.array(parsed)))
+        .select("line_id", "dataset", "file", *keep, F.inline(F.array(parsed)))
     )
 
 
