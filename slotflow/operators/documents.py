@@ -12,7 +12,7 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 def doc_id(*cols: Column) -> Column:
     """A repeatable document id: SHA-256 of the JSON text of the given values."""
-    return F.sha2(F.to_json(F.array(F.to_json(F.struct(*cols), JSON_OPTIONS))), 256)
+    return F.sha2(F.to_json(F.struct(*cols), JSON_OPTIONS), 256)
 
 
 def merge_json_objects(first: Column, second: Column) -> Column:
