@@ -52,9 +52,9 @@ def embedded_reels(lines: DataFrame, min_length: int = 53, marker: str = "reels"
     payload = embedded_payload(F.col("message"))
     parsed = F.from_json(payload, EMBEDDED_REELS)
     strict = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    ok = parsed.isNotNull() & strict.isNotNull() & parsed["reels"].isNotNull()
+    valid = strict.isNotNull()
     return msgs.select("line_id", "file", F.length("message").cast("int").alias("message_length"),
-                       F.when(ok, payload).alias("payload"), F.when(ok, parsed["reels"]).alias("reels"))
+                       F.when(valid, payload).alias("payload"), F.when(valid, parsed["reels"]).alias("reels"))
 
 
 def position_symbol_counts(rows: DataFrame, column: str = "reels") -> DataFrame:
