@@ -44,15 +44,19 @@ def spin_documents(distinct: DataFrame, index_prefix: str = "spins-") -> DataFra
     )
 
 
-def rows_as_documents(df: DataFrame, index: Column, id_cols: list[str], body_cols: list[str]) -> DataFrame:
-    """Documents with a templated index, an id from ``id_cols`` and a JSON body of ``body_cols``."""
+def rows_as_documents(df: DataFrame, index: Column, id_cols: list[str], body_cols: list[str],
+                      rename: dict[str, str] | None = None) -> DataFrame:
+    """Documents with a templated index, an id from ``id_cols`` and a JSON body of ``body_cols``.
+
+    ``rename`` maps column names to body field names (e.g. ``{"date": "@timestamp"}``);
+    timestamps are written as ISO-8601 UTC text.
+    """
+    rename = rename or {}
     body = []
     for name in body_cols:
         dtype = dict(df.dtypes)[name]
-        if dtype == "timestamp":
-            body.append(iso_utc_micros(name).alias(name))
-        else:
-            body.append(F.col(name))
+        value = iso_utc_micros(name) if dtype == "timestamp" else F.col(name)
+        body.append(value.alias(rename.get(name, name)))
     return df.select(index.alias("index"), doc_id(*[F.col(c) for c in id_cols]).alias("doc_id"),
                      *[F.col(c) for c in id_cols if c not in ("index", "doc_id")],
                      F.to_json(F.struct(*body), JSON_OPTIONS).alias("body"))

@@ -55,3 +55,8 @@ def conform_to_mapping(df: DataFrame, mapping: Mapping[str, Mapping[str, object]
         failed.append(F.when(src.isNotNull() & value.isNull(), F.lit(name)))
     others = [c for c in df.columns if c not in mapping]
     return df.select(*others, *typed, F.array_compact(F.array(*failed)).alias("errors"))
+
+
+def filter_matches(df: DataFrame, column: str, regex: str) -> DataFrame:
+    """Rows whose ``column`` matches ``regex`` as a whole (``rlike`` alone matches substrings)."""
+    return df.where(F.coalesce(F.col(column).rlike(f"\\A(?:{regex})\\z"), F.lit(False)))

@@ -84,3 +84,17 @@ def test_conform_to_mapping(spark):
     assert rows[0]["dt"] == dt.datetime(2014, 1, 2, 3, 4, 5) and rows[0]["errors"] == []
     assert rows[1]["dt"] == dt.datetime(2014, 1, 2, 3, 4, 5) and rows[1]["errors"] == ["n"]
     assert rows[2]["errors"] == []
+
+
+def test_filter_matches_whole_string(spark):
+    from slotflow.operators.relational import filter_matches
+    df = spark.createDataFrame([("abc",), ("xabcx",), (None,)], "s string")
+    assert [r["s"] for r in filter_matches(df, "s", "a.c").collect()] == ["abc"]
+
+
+def test_documents_rename_fields(spark):
+    import json
+    from slotflow.operators.documents import rows_as_documents
+    df = spark.createDataFrame([(1, dt.datetime(2014, 1, 2, 3, 4, 5))], "k long, date timestamp")
+    row = rows_as_documents(df, F.lit("idx"), ["k"], ["k", "date"], {"date": "@timestamp"}).collect()[0]
+    assert json.loads(row["body"]) == {"k": 1, "@timestamp": "2014-01-02T03:04:05.000000Z"}
