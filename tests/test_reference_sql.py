@@ -22,6 +22,18 @@ CASES = [
     ("scaled_awards", wagers.scaled_awards, "scaled_awards", WAGER_TABLES, None),
     ("combo_counts", spins.combo_counts, "combo_counts", WAGER_TABLES, None),
     ("combo_payouts", spins.combo_payouts, "combo_payouts", WAGER_TABLES, None),
+    ("combo_wagers", spins.combo_wagers, "combo_wagers", WAGER_TABLES, None),
+    ("combo_counts_no_blank", spins.combo_counts_no_blank, "combo_counts_no_blank", WAGER_TABLES, None),
+    ("combo_value_pairs", spins.combo_value_pairs, "combo_value_pairs", WAGER_TABLES, None),
+    ("winning_combos", spins.winning_combos, "winning_combos", WAGER_TABLES, None),
+    ("spins_on_reel", spins.spins_on_reel, "spins_on_reel", WAGER_TABLES, None),
+    ("spins_in_datasets", spins.spins_in_datasets, "spins_in_datasets", WAGER_TABLES, None),
+    ("reel_columns", spins.reel_columns, "reel_columns", WAGER_TABLES, None),
+    ("product_quotient", spins.product_quotient, "product_quotient", WAGER_TABLES, None),
+    ("symbol_counts_exact", wagers.symbol_counts_exact, "symbol_counts_exact", WAGER_TABLES, None),
+    ("reel_totals", wagers.reel_totals, "reel_totals", WAGER_TABLES, None),
+    ("wager_load_summary", spins.wager_load_summary, "wager_load_summary", WAGER_TABLES, None),
+    ("embedded_symbol_counts", log_jobs.embedded_symbol_counts, "embedded_symbol_counts", ["server_lines"], None),
     ("like_pairs", text_jobs.like_pairs, "like_pairs", ["like_rows"], None),
     ("like_pairs_compat", text_jobs.like_pairs_compat, "like_pairs_compat", ["like_rows"], None),
     ("like_counts", text_jobs.like_counts, "like_counts", ["like_rows"], None),
