@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
 
 Each file is one complete query over views named like the input tables.
-``{flat_spins}`` and ``{distinct_three_reel}`` expand to shared subqueries.
+``{flat_spins}`` and ``{distinct_three_reel}`` expand to shared subqueries, ``{par_from_counts}``
+and ``{par_exact_...}`` to the PAR-sheet steps over a ``counts`` CTE; a query that defines
+``paytable_scaled`` prices its sheet with it.
 """
 
 from __future__ import annotations
@@ -23,4 +25,15 @@ def load(name: str) -> str:
         text = text.replace("{flat_spins}", _raw("flat_spins_subquery"))
     if "{par_from_counts}" in text:
         text = text.replace("{par_from_counts}", _raw("par_from_counts"))
+    if "{par_exact_dataset}" in text:
+        text = text.replace("{par_exact_dataset}", _exact("dataset"))
+    if "{par_exact_dataset_day}" in text:
+        text = text.replace("{par_exact_dataset_day}", _exact("dataset, day"))
+    if "{paytable}" in text:
+        text = text.replace("{paytable}", "paytable_scaled" if "paytable_scaled AS" in text else "paytable")
     return text
+
+
+def _exact(keys: str) -> str:
+    joins = " AND ".join(f"a.{k.strip()} = g.{k.strip()}" for k in keys.split(","))
+    return _raw("par_exact_from_counts").replace("{group_keys}", keys).replace("{join_keys}", joins)

@@ -8,7 +8,7 @@ kept AS (SELECT * FROM aligned WHERE n1 IS NOT NULL AND n2 IS NOT NULL AND n3 IS
 totals AS (SELECT dataset, sum(n1) AS total1, sum(n2) AS total2, sum(n3) AS total3 FROM kept GROUP BY dataset),
 lines AS (
   SELECT k.dataset, p.code, p.symbol, p.run_length AS k, p.award, k.n1, k.n2, k.n3, t.total1, t.total2, t.total3
-  FROM kept k JOIN paytable p ON p.symbol = k.symbol JOIN totals t ON t.dataset = k.dataset
+  FROM kept k JOIN {paytable} p ON p.symbol = k.symbol JOIN totals t ON t.dataset = k.dataset
 ),
 sheet AS (
   SELECT *,

@@ -9,6 +9,8 @@ from slotflow.plans.sql import load
 from tests.conftest import duck_rows, norm_rows
 
 WAGER_TABLES = ["wager_lines", "log_manifest", "paytable", "reel_counts"]
+RTP_COLUMNS = ["dataset", "code", "s1", "s2", "s3", "r1", "r2", "r3", "total1", "total2", "total3", "hits", "minus",
+      "adj_hits", "award", "payout", "total_out", "cycles", "rtp"]
 
 CASES = [
     ("flat_spins", wagers.flat_spins, "flat_spins", WAGER_TABLES, None),
@@ -18,6 +20,10 @@ CASES = [
     ("rtp_from_saved_counts", wagers.rtp_from_saved_counts, "rtp_from_saved_counts_no_run_time", WAGER_TABLES,
      ["dataset", "code", "s1", "s2", "s3", "r1", "r2", "r3", "total1", "total2", "total3", "hits", "minus",
       "adj_hits", "award", "payout", "total_out", "cycles", "rtp"]),
+    ("rtp_report", wagers.rtp_report, "rtp_report_no_run_time", WAGER_TABLES, RTP_COLUMNS),
+    ("rtp_report_exact", wagers.rtp_report_exact, "rtp_report_exact_no_run_time", WAGER_TABLES, RTP_COLUMNS),
+    ("rtp_by_day", wagers.rtp_by_day, "rtp_by_day", WAGER_TABLES, None),
+    ("scaled_par_sheet", wagers.scaled_par_sheet, "scaled_par_sheet_no_run_time", WAGER_TABLES, RTP_COLUMNS),
     ("saved_counts_check", wagers.saved_counts_check, "saved_counts_check", WAGER_TABLES, None),
     ("scaled_awards", wagers.scaled_awards, "scaled_awards", WAGER_TABLES, None),
     ("combo_counts", spins.combo_counts, "combo_counts", WAGER_TABLES, None),
