@@ -40,6 +40,8 @@ def medium():
 
 
 def norm_value(v):
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm_value(x)) for k, x in v.asDict().items()))
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else round(float(v), 6)
     if isinstance(v, float):
@@ -50,8 +52,6 @@ def norm_value(v):
         return tuple(sorted((k, norm_value(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return tuple(norm_value(x) for x in v)
     return v
 
 

@@ -40,6 +40,11 @@ CASES = [
     ("reel_totals", wagers.reel_totals, "reel_totals", WAGER_TABLES, None),
     ("wager_load_summary", spins.wager_load_summary, "wager_load_summary", WAGER_TABLES, None),
     ("embedded_symbol_counts", log_jobs.embedded_symbol_counts, "embedded_symbol_counts", ["server_lines"], None),
+    ("combo_values", spins.combo_values, "combo_values", WAGER_TABLES, None),
+    ("combo_history", spins.combo_history, "combo_history", WAGER_TABLES, None),
+    ("manifest_check", spins.manifest_check, "manifest_check", WAGER_TABLES, None),
+    ("reel_event_documents", log_jobs.reel_event_documents, "reel_event_results", ["app_events"], ["event_id", "results"]),
+    ("log_event_documents", log_jobs.log_event_documents, "log_event_documents", ["app_events"], None),
     ("like_pairs", text_jobs.like_pairs, "like_pairs", ["like_rows"], None),
     ("like_pairs_compat", text_jobs.like_pairs_compat, "like_pairs_compat", ["like_rows"], None),
     ("like_counts", text_jobs.like_counts, "like_counts", ["like_rows"], None),
