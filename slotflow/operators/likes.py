@@ -26,7 +26,7 @@ def like_pairs(rows: DataFrame) -> DataFrame:
 
 
 def like_pairs_compat(rows: DataFrame) -> DataFrame:
-    """Pairs as the reference builds them: (uid, field 2) for every row, plus for wide rows
+    """Pairs in the legacy layout: (uid, field 2) for every row, plus for wide rows
     one pair per distinct value of fields 2 onward (null included once).
 
     A row is wide when field 3 exists and is longer than one byte, so a wide

@@ -10,7 +10,7 @@ excludes the combinations already paid by the specific bar lines (``minus``).
 
 Two modes:
 
-* reference (``compat``): counts of the seven named symbols plus ``Any bars``;
+* classic (``compat``): counts of the seven named symbols plus ``Any bars``;
   a symbol missing on any reel is dropped and ``T[i]`` sums the kept rows,
   ``Any bars`` included, so bar symbols count twice.
 * exact: every symbol seen, zeros filled, and ``T[i]`` is the number of
@@ -102,7 +102,7 @@ def _paytable(paytable: DataFrame) -> DataFrame:
 
 def par_sheet(counts: DataFrame, paytable: DataFrame, keys: Sequence[str] = ("dataset",),
               reels: int = 3) -> DataFrame:
-    """PAR sheet by the reference formula from named counts (with ``Any bars``).
+    """PAR sheet by the classic formula from named counts (with ``Any bars``).
 
     A symbol without a row on every reel is dropped; ``T[i]`` sums the kept
     symbols on reel ``i``, ``Any bars`` included (a window over the few

@@ -18,7 +18,7 @@ def like_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_pairs_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like pairs as the reference builds them, first item of wide rows counted twice."""
+    """Like pairs in the legacy layout, first item of wide rows counted twice."""
     return L.like_pairs_compat(read_table(spark, data_dir, "like_rows"))
 
 
@@ -28,7 +28,7 @@ def like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_counts_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item popularity from the reference's pairs, double count included."""
+    """Item popularity from the legacy pairs, double count included."""
     return L.like_counts(like_pairs_compat(spark, data_dir))
 
 

@@ -50,7 +50,7 @@ def _reel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of the seven named symbols and Any bars per dataset and reel (reference form)."""
+    """Counts of the seven named symbols and Any bars per dataset and reel (classic sheet form)."""
     return C.named_symbol_counts(_reel_counts(spark, data_dir))
 
 
@@ -60,7 +60,7 @@ def symbol_counts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reel totals per dataset under the reference formula and the exact one."""
+    """Reel totals per dataset under the classic sheet formula and the exact one."""
     aligned = P.align_reels(_reel_counts(spark, data_dir))
     named = F.col("symbol").isin(C.NAMED_SYMBOLS + [C.ANY_BARS])
     on_all = named & F.col("n1").isNotNull() & F.col("n2").isNotNull() & F.col("n3").isNotNull() & (
@@ -76,12 +76,12 @@ def reel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def par_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PAR sheet per dataset by the reference formula."""
+    """PAR sheet per dataset by the classic sheet formula."""
     return P.par_sheet(symbol_counts(spark, data_dir), read_table(spark, data_dir, "paytable"))
 
 
 def rtp_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: per-dataset PAR sheet with total payout, cycles and RTP (reference formula)."""
+    """Flagship: per-dataset PAR sheet with total payout, cycles and RTP (classic sheet formula)."""
     return P.rtp_report(par_sheet(spark, data_dir), run_at=F.current_timestamp())
 
 
@@ -92,7 +92,7 @@ def rtp_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rtp_from_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PAR sheet and RTP from counts saved by earlier runs (reference formula)."""
+    """PAR sheet and RTP from counts saved by earlier runs (classic sheet formula)."""
     use_utc(spark)
     counts = C.saved_named_counts(read_table(spark, data_dir, "reel_counts"))
     sheet = P.par_sheet(counts, read_table(spark, data_dir, "paytable"))
@@ -133,7 +133,7 @@ def scaled_par_sheet(spark: SparkSession, data_dir: str, factor: int = 2, diviso
 
 
 def rtp_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RTP per dataset under the reference and the exact formula, and their gap."""
+    """RTP per dataset under the classic and the exact formula, and their gap."""
     compat = P.rtp_summary(rtp_report(spark, data_dir)).select("dataset", F.col("rtp").alias("rtp_compat"))
     exact = rtp_report_exact(spark, data_dir).groupBy("dataset").agg(
         F.first("total1").alias("spins"), F.first("rtp").alias("rtp_exact"))

@@ -120,7 +120,7 @@ def symbol_count_stream(lines: DataFrame, manifest: DataFrame, out_dir: str, che
 
 def rtp_report_stream(lines: DataFrame, manifest: DataFrame, paytable: DataFrame, out_dir: str,
                       checkpoint: str, sender_factory=None, available_now: bool = True) -> StreamingQuery:
-    """Each dataset's RTP report (reference formula), recomputed from the running counts each batch."""
+    """Each dataset's RTP report (classic sheet formula), recomputed from the running counts each batch."""
     def handle(batch, batch_id):
         sheet = P.par_sheet(C.named_symbol_counts(batch), paytable)
         report = P.rtp_report(sheet)

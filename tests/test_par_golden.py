@@ -49,9 +49,9 @@ def _report(spark, table, exact: bool, paytable=SAMPLE_PAYTABLE):
     return {r["code"]: r for r in P.rtp_report(sheet).collect()}
 
 
-def test_reference_mode_matches_published_sheet(spark):
+def test_classic_mode_matches_published_sheet(spark):
     report = _report(spark, SAMPLE_COUNTS, exact=False)
-    # Published lines of the reference sheet: hits and payout.
+    # Published lines of the classic sheet: hits and payout.
     assert (int(report["jjj"]["hits"]), int(report["jjj"]["payout"])) == (189, 283500)
     assert (int(report["jj-"]["hits"]), int(report["jj-"]["payout"])) == (14490, 724500)
     assert (int(report["j--"]["hits"]), int(report["j--"]["payout"])) == (367080, 1835400)
@@ -92,7 +92,7 @@ def test_overlap_adjustment_example(spark):
     assert int(report["ababab"]["payout"]) == 1076610
 
 
-def test_reference_mode_drops_symbol_missing_on_a_reel(spark):
+def test_classic_mode_drops_symbol_missing_on_a_reel(spark):
     table = dict(SAMPLE_COUNTS)
     table["Seven"] = (10, 0, 22)
     report = _report(spark, table, exact=False)
