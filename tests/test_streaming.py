@@ -77,3 +77,32 @@ def test_replayed_batch_overwrites(spark):
     store.write(spark.createDataFrame([(2, "c")], "k long, v string"), 1)
     got = sorted(tuple(r) for r in store.upserted(spark, ["k"], "k long, v string").collect())
     assert got == [(1, "a"), (2, "c")]
+
+
+def test_symbol_count_stream_survives_restart_and_repeats(spark, small):
+    root, parts = _split_table(spark, small, "wager_lines", 3)
+    feed = os.path.join(root, "feed", "wager_lines.parquet")
+    os.makedirs(feed)
+    out = os.path.join(root, "out")
+    ckpt = os.path.join(root, "ckpt")
+    manifest = read_table(spark, small, "log_manifest")
+
+    def add(i, tag):
+        for f in os.listdir(parts[i]):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(parts[i], f), os.path.join(feed, f"{tag}-{f}"))
+
+    def run():
+        J.symbol_count_stream(stream_table(spark, os.path.dirname(feed), "wager_lines"), manifest, out,
+                              ckpt).awaitTermination()
+
+    add(0, "a")
+    run()
+    add(1, "b")
+    add(2, "c")
+    run()
+    add(0, "again")
+    run()
+    got = norm_rows(BatchStore(out).latest_snapshot(spark, stream_jobs.COUNTS_SCHEMA).collect())
+    want = norm_rows(wagers.symbol_counts(spark, small).collect())
+    assert got == want
