@@ -155,18 +155,25 @@ def rtp_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observed_rtp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed payback per dataset (credits won / credits wagered over distinct three-reel spins)
-    next to the model RTP of both formulas.
-
-    The model figure assumes independent reels and ignores actual wins, so the
-    two differ; a large gap on a big sample points at a paytable or reel-strip
-    mismatch between the model and the game as played.
+    """Observed payback and win rate per dataset next to the model RTP and hit frequency.
+
+    Observed figures come from the distinct three-reel spins (credits won over
+    credits wagered; share of spins logged as WIN).  The model figures assume
+    independent reels and ignore actual wins (classic and exact RTP; exact hit
+    frequency = winning combinations / cycles), so the two differ; a large gap
+    on a big sample points at a paytable or reel-strip mismatch between the
+    model and the game as played.
     """
     spins = distinct_three_reel(spark, data_dir).groupBy("dataset").agg(
         F.count(F.lit(1)).alias("spins"), F.sum("credits_wagered").cast("bigint").alias("credits_wagered"),
-        F.sum("credits_won").cast("bigint").alias("credits_won"))
-    model = rtp_mode_comparison(spark, data_dir).select("dataset", "rtp_compat", "rtp_exact")
-    return spins.join(model, "dataset", "left").select(
+        F.sum("credits_won").cast("bigint").alias("credits_won"),
+        F.avg((F.col("outcome") == F.lit("WIN")).cast("double")).alias("observed_win_rate"))
+    compat = P.rtp_summary(rtp_report(spark, data_dir)).select("dataset", F.col("rtp").alias("rtp_compat"))
+    exact = rtp_report_exact(spark, data_dir).groupBy("dataset").agg(
+        F.first("rtp").alias("rtp_exact"),
+        (F.sum("adj_hits").cast("double") / F.first("cycles").cast("double")).alias("hit_frequency_exact"))
+    out = spins.join(compat, "dataset", "left").join(exact, "dataset", "left")
+    return out.select(
         "dataset", F.col("spins").cast("bigint").alias("spins"), "credits_wagered", "credits_won",
         F.when(F.col("credits_wagered") > 0, F.lit(100.0) * F.col("credits_won") / F.col("credits_wagered"))
-        .alias("observed_rtp"), "rtp_compat", "rtp_exact")
+        .alias("observed_rtp"), "rtp_compat", "rtp_exact", "observed_win_rate", "hit_frequency_exact")

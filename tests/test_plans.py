@@ -33,3 +33,4 @@ def test_observed_rtp(spark, medium):
     rows = wagers.observed_rtp(spark, medium).collect()
     assert rows and all(r["observed_rtp"] is None or r["observed_rtp"] >= 0 for r in rows)
     assert all(r["spins"] > 0 for r in rows)
+    assert all(0 <= r["hit_frequency_exact"] <= 1 and 0 <= r["observed_win_rate"] <= 1 for r in rows)
