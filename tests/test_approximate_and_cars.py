@@ -124,3 +124,16 @@ def test_nearest_by_price_in_one_huge_cluster(spark):
     want = _brute_nearest(rows, 5)
     assert {t: [(o, d) for _, o, d in sorted(v)] for t, v in got.items()} == want
     assert 5000 not in got
+
+
+def test_active_players_error(spark, medium):
+    from slotflow.operators import logs as LG
+    from slotflow.plans import log_jobs
+    from slotflow.sources.tables import read_table
+    events = read_table(spark, medium, "app_events").where(F.col("message").contains("#")).dropDuplicates(["event_id"])
+    pairs = events.select("app", F.to_date("ts").alias("day"), F.inline(LG.kv_pairs(F.col("message"))))
+    exact = {(r["app"], r["day"]): r["c"] for r in pairs.where(F.col("key") == "player").groupBy("app", "day")
+             .agg(F.count_distinct("value").alias("c")).collect()}
+    est = {(r["app"], r["day"]): r["players_est"] for r in log_jobs.approx_active_players(spark, medium).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - c) <= 0.05 * c for k, c in exact.items())
