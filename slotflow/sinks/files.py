@@ -20,7 +20,7 @@ def _flatten_for_text(df: DataFrame) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", partition_by: Sequence[str] = (),
-                    mode: str = "overwrite", header: bool = False) -> None:
+                    mode: str = "errorifexists", header: bool = False) -> None:
     """Store rows as delimited text without quoting or white-space trimming.
 
     ``partition_by`` writes one folder per value (``<col>=<value>``), e.g. one
@@ -35,7 +35,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", partition_by: Seq
     writer.csv(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Store rows as JSON lines, null fields included."""
     writer = df.write.mode(mode).option("ignoreNullFields", False)
     if partition_by:

@@ -38,11 +38,9 @@ def _stateless(shape: Callable[[DataFrame], DataFrame], store: BatchStore,
                documents: Callable[[DataFrame], DataFrame] | None = None,
                sender_factory: Callable[[], object] | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        shaped = shape(batch)
-        store.write(shaped, batch_id)
+        written = store.write(shape(batch), batch_id)
         if sender_factory is not None and documents is not None:
-            deliver_documents(documents(batch.sparkSession.read.parquet(store.batch_path(batch_id))),
-                              sender_factory)
+            deliver_documents(documents(batch.sparkSession.read.parquet(written)), sender_factory)
     return handle
 
 
@@ -124,10 +122,9 @@ def rtp_report_stream(lines: DataFrame, manifest: DataFrame, paytable: DataFrame
     def handle(batch, batch_id):
         sheet = P.par_sheet(C.named_symbol_counts(batch), paytable)
         report = P.rtp_report(sheet)
-        store = BatchStore(out_dir)
-        store.write(report, batch_id)
+        written = BatchStore(out_dir).write(report, batch_id)
         if sender_factory is not None:
-            rows = batch.sparkSession.read.parquet(store.batch_path(batch_id))
+            rows = batch.sparkSession.read.parquet(written)
             docs = rows.select(F.concat(F.lit("rtp-sample-par-"), F.col("dataset")).alias("index"),
                                F.sha2(F.concat_ws("\u0001", "dataset", "code"), 256).alias("doc_id"),
                                F.to_json(F.struct(*[c for c in rows.columns if c != "dataset"])).alias("body"))

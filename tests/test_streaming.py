@@ -68,7 +68,7 @@ def test_stream_jobs_equal_batch_jobs(spark, small):
             == norm_rows(wagers.rtp_report(spark, small).collect(), rtp_cols))
 
 
-def test_replayed_batch_overwrites(spark):
+def test_replayed_batch_counts_once(spark):
     root = tempfile.mkdtemp(prefix="store-")
     store = BatchStore(root)
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
