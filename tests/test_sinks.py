@@ -95,3 +95,20 @@ def test_merge_json_objects(spark):
     df = spark.createDataFrame([('{"a":1}', '{"b":2}'), ("{}", '{"b":2}')], "x string, y string")
     got = [r[0] for r in df.select(D.merge_json_objects(df.x, df.y)).collect()]
     assert got == ['{"a":1,"b":2}', '{"b":2}']
+
+
+def test_publish_rtp_reports(spark, small):
+    import datetime as dt
+
+    from slotflow.plans.publish import publish_rtp_reports
+    out = os.path.join(tempfile.mkdtemp(prefix="publish-"), "run")
+    folder = tempfile.mkdtemp(prefix="index-")
+    datasets = [r["dataset"] for r in wagers.rtp_report(spark, small).select("dataset").distinct().collect()]
+    paths = publish_rtp_reports(spark, small, out, lambda: FolderSender(folder, [f"rtp-sample-par-{d}" for d in datasets]),
+                                run_at=dt.datetime(2014, 5, 1))
+    assert spark.read.json(paths["rtp_documents"]).count() == wagers.rtp_report(spark, small).count()
+    assert any(n.startswith("dataset=") for n in os.listdir(paths["flat_spins"]))
+    sent = [line for f in os.listdir(folder) for line in open(os.path.join(folder, f)).read().splitlines()]
+    assert len(sent) == 2 * wagers.rtp_report(spark, small).count()
+    with pytest.raises(Exception):
+        publish_rtp_reports(spark, small, out)
