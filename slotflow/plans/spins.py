@@ -11,7 +11,7 @@ from slotflow.operators import spins as S
 from slotflow.plans import wagers as PW
 from slotflow.sources import wagers as W
 from slotflow.session import sized_broadcast, use_utc
-from slotflow.sources.tables import read_table
+from slotflow.sources.tables import read_table, spread
 
 
 def _three(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     # Lines of unlisted or skipped files are blanked before parsing, so the one
     # scan parses only what it must.
     marked = joined.withColumn("_proc", processed).withColumn("line", F.when(F.col("_proc"), F.col("line")))
-    per_file = (W.parse_wager_lines(marked, keep=("_proc",)).groupBy("file").agg(
+    per_file = (W.parse_wager_lines(spread(marked), keep=("_proc",)).groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("_proc") & F.col("reason").isNull(), 1)).alias("accepted"),
         F.count(F.when(F.col("_proc") & F.col("reason").isNotNull(), 1)).alias("rejected")))
