@@ -72,9 +72,9 @@ def frequent_items(items: DataFrame, support: float, eps: float, column: str = "
     # the counters and the totals are derived from them.
     merged = summaries.checkpoint(eager=True).groupBy("item").agg(F.sum("cnt").alias("cnt"), F.sum("slack").alias("slack"),
                                            F.sum("total").alias("total"))
-    totals = merged.where(F.col("item").isNull()).select("slack", "total")
+    totals = merged.where(F.col("item").isNull()).select("slack", "total").first()
+    slack, total = (int(totals["slack"]), int(totals["total"])) if totals is not None else (0, 0)
     counters = merged.where(F.col("item").isNotNull()).select("item", "cnt")
-    est = counters.crossJoin(F.broadcast(totals))
-    return (est.select("item", (F.col("cnt") + F.col("slack")).cast("bigint").alias("n_est"), "total")
-            .where(F.col("n_est") >= F.lit(support) * F.col("total"))
+    return (counters.select("item", (F.col("cnt") + F.lit(slack)).cast("bigint").alias("n_est"))
+            .where(F.col("n_est") >= F.lit(support * total))
             .select("item", "n_est"))

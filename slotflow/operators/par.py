@@ -60,9 +60,8 @@ def scaled_award(award: Column, factor: int) -> Column:
 
 def scaled_awards(paytable: DataFrame, codes: DataFrame, factors: Sequence[int]) -> DataFrame:
     """Scaled award of every code in ``codes`` and factor; an unknown code gives 1, unscaled."""
-    spark = paytable.sparkSession
-    factor_df = spark.createDataFrame([(int(f),) for f in factors], "factor int")
-    probes = codes.select("code").distinct().crossJoin(F.broadcast(factor_df))
+    factor_list = F.array(*[F.lit(int(f)) for f in factors])
+    probes = codes.select("code").distinct().select("code", F.explode(factor_list).alias("factor"))
     joined = probes.join(sized_broadcast(paytable.select("code", "award")), "code", "left")
     scaled = F.lit(None).cast("bigint")
     for f in sorted(set(int(x) for x in factors)):
@@ -100,6 +99,21 @@ def _paytable(paytable: DataFrame) -> DataFrame:
     return sized_broadcast(paytable.select("code", "symbol", "run_length", "award"))
 
 
+# A paytable is a short list of game rules; anything longer is not a paytable.
+PAYTABLE_MAX_LINES = 10_000
+
+
+def _paytable_rows(paytable: DataFrame):
+    """The pay lines as a literal array of structs, to attach every line to every group."""
+    rows = paytable.select("code", "symbol", "run_length", "award").limit(PAYTABLE_MAX_LINES + 1).collect()
+    if len(rows) > PAYTABLE_MAX_LINES:
+        raise ValueError(f"paytable has more than {PAYTABLE_MAX_LINES} lines")
+    return F.array(*[F.struct(F.lit(r["code"]).cast("string").alias("code"),
+                              F.lit(r["symbol"]).cast("string").alias("symbol"),
+                              F.lit(r["run_length"]).cast("int").alias("run_length"),
+                              F.lit(r["award"]).cast("bigint").alias("award")) for r in rows])
+
+
 def par_sheet(counts: DataFrame, paytable: DataFrame, keys: Sequence[str] = ("dataset",),
               reels: int = 3) -> DataFrame:
     """PAR sheet by the classic formula from named counts (with ``Any bars``).
@@ -125,8 +139,9 @@ def par_sheet_exact(counts: DataFrame, paytable: DataFrame, keys: Sequence[str]
     shows one symbol per reel, so this is the number of distinct spins.
 
     ``counts`` are per-reel counts of every symbol (``reel_symbol_counts``).
-    Each group's counts are folded into one small symbol map, crossed with the
-    broadcast paytable, so every line appears even for a symbol never seen.
+    Each group's counts are folded into one small symbol map and every pay
+    line (a short, size-checked rule list) is attached to it, so every line
+    appears even for a symbol never seen.
     """
     keys = list(keys)
     aligned = align_reels(counts, keys, reels)
@@ -135,7 +150,8 @@ def par_sheet_exact(counts: DataFrame, paytable: DataFrame, keys: Sequence[str]
         F.map_from_entries(F.collect_list(F.struct(
             "symbol", F.array(*[F.coalesce(F.col(f"n{i}"), F.lit(0)) for i in range(1, reels + 1)])))).alias("_m"),
         *[F.sum(F.when(real, F.col(f"n{i}"))).cast("bigint").alias(f"total{i}") for i in range(1, reels + 1)])
-    lines = per_group.crossJoin(_paytable(paytable))
+    lines = per_group.select(*keys, "_m", *[f"total{i}" for i in range(1, reels + 1)],
+                             F.inline(_paytable_rows(paytable)))
     lines = lines.select(*keys, "code", "symbol", "run_length", "award",
                          *[F.coalesce(F.get(F.try_element_at("_m", F.col("symbol")), i - 1),
                                       F.lit(0)).cast("bigint").alias(f"n{i}") for i in range(1, reels + 1)],
