@@ -139,3 +139,13 @@ def like_count_stream(rows: DataFrame, out_dir: str, checkpoint: str, available_
     counts = pairs.groupBy("item").agg(F.count("uid").alias("n"))
     return _start(counts, lambda b, i: BatchStore(out_dir).write(b, i), checkpoint, "like_counts", "update",
                   available_now)
+
+
+def combo_count_stream(lines: DataFrame, manifest: DataFrame, out_dir: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Rows per dataset and reel combination over all parsed spins (repeats kept); changed
+    counters are upserted each batch (update mode), one state entry per combination."""
+    spins = W.flat_spins(W.parse_wager_lines(W.select_wager_lines(lines, manifest)))
+    counts = spins.groupBy("dataset", "symbols").agg(F.count(F.lit(1)).alias("n"))
+    return _start(counts, lambda b, i: BatchStore(out_dir).write(b, i), checkpoint, "combo_counts", "update",
+                  available_now)

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from slotflow.operators import likes as L
-from slotflow.plans import log_jobs, stream_jobs, wagers
+from slotflow.plans import log_jobs, spins, stream_jobs, wagers
 from slotflow.sources.tables import read_table, stream_table
 from slotflow.streaming import jobs as J
 from slotflow.streaming.store import BatchStore
@@ -53,6 +53,7 @@ def test_like_counts_stream_survives_restart(spark, small):
 def test_stream_jobs_equal_batch_jobs(spark, small):
     pairs = [
         (stream_jobs.stream_symbol_counts, wagers.symbol_counts, None),
+        (stream_jobs.stream_combo_counts, spins.combo_counts, None),
         (stream_jobs.stream_syslog_rows, log_jobs.syslog_rows, None),
         (stream_jobs.stream_rolled_logs, log_jobs.outcome_sequences, None),
         (stream_jobs.stream_log_documents, log_jobs.log_event_documents, None),
