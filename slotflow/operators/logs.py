@@ -103,16 +103,24 @@ def syslog_rows(lines: DataFrame) -> DataFrame:
 
 
 def kv_pairs(message: Column) -> Column:
-    """'k#v#k#v' as an array of (key, value) structs, last duplicate key winning, in order.
+    """'k#v#k#v' as an array of (key, value) structs, the last pair of a repeated key winning.
 
     Trailing '#' characters are removed first; an unpaired last token is dropped.
+    Pairs are sorted by key and then by position (latest first), and the first
+    pair of each key is kept: O(m log m) per message, also for long messages.
     """
     tokens = F.split(strip_trailing(message, "#"), "#", -1)
     pairs_n = F.floor(F.size(tokens) / 2).cast("int")
     idx = F.when(pairs_n > 0, F.sequence(F.lit(0), pairs_n - 1)).otherwise(F.array().cast("array<int>"))
     pairs = F.transform(idx, lambda i: F.struct(F.get(tokens, 2 * i).alias("key"),
                                                F.get(tokens, 2 * i + 1).alias("value"), i.alias("i")))
-    last = F.filter(pairs, lambda p: ~F.exists(pairs, lambda q: (q["key"] == p["key"]) & (q["i"] > p["i"])))
+
+    def newest_first(x, y):
+        return (F.when(x["key"] < y["key"], -1).when(x["key"] > y["key"], 1)
+                .when(x["i"] > y["i"], -1).when(x["i"] < y["i"], 1).otherwise(0))
+
+    ordered = F.array_sort(pairs, newest_first)
+    last = F.filter(ordered, lambda p, j: (j == 0) | (F.get(ordered, j - 1)["key"] != p["key"]))
     return F.transform(last, lambda p: F.struct(p["key"].alias("key"), p["value"].alias("value")))
 
 
