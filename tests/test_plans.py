@@ -34,3 +34,11 @@ def test_observed_rtp(spark, medium):
     assert rows and all(r["observed_rtp"] is None or r["observed_rtp"] >= 0 for r in rows)
     assert all(r["spins"] > 0 for r in rows)
     assert all(0 <= r["hit_frequency_exact"] <= 1 and 0 <= r["observed_win_rate"] <= 1 for r in rows)
+
+
+def test_spread_only_splits_narrow_inputs(spark):
+    from slotflow.sources.tables import spread
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
