@@ -44,8 +44,9 @@ def normalize_manifest(manifest: DataFrame) -> DataFrame:
 def select_wager_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines of the listed, non-skipped log files, tagged with dataset and time format.
 
-    The manifest is small (one row per log file) and is broadcast behind a row
-    count check, so the line scan is never shuffled for this join.
+    The manifest is small (one row per log file): below the broadcast row
+    ceiling it is broadcast and the line scan is not shuffled for this join;
+    a larger manifest falls back to a shuffle join.
     """
     listed = (normalize_manifest(manifest).where(~F.col("skipped"))
               .select("file", "dataset", "time_format"))

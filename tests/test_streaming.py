@@ -107,3 +107,21 @@ def test_symbol_count_stream_survives_restart_and_repeats(spark, small):
     got = norm_rows(BatchStore(out).latest_snapshot(spark, stream_jobs.COUNTS_SCHEMA).collect())
     want = norm_rows(wagers.symbol_counts(spark, small).collect())
     assert got == want
+
+
+def test_stream_sink_errors_are_raised(spark, small):
+    import sys
+
+    import pytest
+
+    from slotflow.session import ship_by_value
+    from tests import test_sinks
+    ship_by_value(sys.modules[test_sinks.__name__])
+    root = tempfile.mkdtemp(prefix="stream-err-")
+    sender = test_sinks.FolderSender
+    query = J.log_document_stream(stream_table(spark, small, "app_events"), os.path.join(root, "out"),
+                                  os.path.join(root, "ckpt"), sender_factory=lambda: sender(root, []))
+    with pytest.raises(Exception):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
