@@ -74,15 +74,16 @@ def combo_history(spins: DataFrame) -> DataFrame:
     """Every spin's (ts, credits_wagered, credits_won) per combination, sorted.
 
     The history is assembled in two steps so no task sorts a whole hot
-    combination: spins are first grouped per combination and day and sorted
-    there (parallel over days), then the sorted day chunks are concatenated in
-    day order.  The final row still holds the whole history, as required.
+    combination: spins are first grouped per combination and minute of play
+    and sorted there (parallel over minutes), then the sorted chunks are
+    concatenated in time order.  The final row still holds the whole history,
+    as required.
     """
-    bucket = F.coalesce(F.unix_date(F.to_date("ts")), F.lit(-(2 ** 31)))
-    chunks = (spins.groupBy(*COMBO, bucket.alias("_day"))
+    bucket = F.coalesce(F.floor(F.unix_seconds("ts") / 60), F.lit(-(2 ** 62)).cast("long"))
+    chunks = (spins.groupBy(*COMBO, bucket.alias("_minute"))
               .agg(F.sort_array(F.collect_list(F.struct("ts", "credits_wagered", "credits_won"))).alias("_chunk"),
                    F.count(F.lit(1)).alias("_k")))
     return (chunks.groupBy(*COMBO)
             .agg(F.sum("_k").cast("bigint").alias("n"),
-                 F.sort_array(F.collect_list(F.struct("_day", "_chunk"))).alias("_chunks"))
+                 F.sort_array(F.collect_list(F.struct("_minute", "_chunk"))).alias("_chunks"))
             .select(*COMBO, "n", F.flatten(F.transform("_chunks", lambda c: c["_chunk"])).alias("history")))
