@@ -8,7 +8,7 @@ whose only large shuffle is the spin de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotflow.operators import counts as C
@@ -177,3 +177,26 @@ def observed_rtp(spark: SparkSession, data_dir: str) -> DataFrame:
         "dataset", F.col("spins").cast("bigint").alias("spins"), "credits_wagered", "credits_won",
         F.when(F.col("credits_wagered") > 0, F.lit(100.0) * F.col("credits_won") / F.col("credits_wagered"))
         .alias("observed_rtp"), "rtp_compat", "rtp_exact", "observed_win_rate", "hit_frequency_exact")
+
+
+def reel_strip_estimates(spark: SparkSession, data_dir: str, z: float = 1.959964) -> DataFrame:
+    """Estimated reel strips: each symbol's share of a reel per dataset, with a Wilson interval.
+
+    From the exact counts (every symbol seen, zeros filled; ``Any bars`` left
+    out): ``share = n / spins`` on each reel and the Wilson score interval at
+    ``z`` (95% by default), to compare the strips observed in play with the
+    game's design and to see how far small datasets can be trusted.
+    """
+    counts = C.exact_symbol_counts(_reel_counts(spark, data_dir)).where(F.col("symbol") != F.lit(C.ANY_BARS))
+    per_reel = counts.withColumn("spins", F.sum("n").over(Window.partitionBy("dataset", "reel")))
+    n, m = F.col("spins").cast("double"), F.col("n").cast("double")
+    p = m / n
+    z2 = F.lit(z * z)
+    centre = (p + z2 / (2 * n)) / (1 + z2 / n)
+    half = F.lit(z) * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+    return per_reel.select("dataset", "reel", "symbol", "n", F.col("spins").cast("bigint").alias("spins"),
+                           p.alias("share"),
+                           F.when(m == 0, F.lit(0.0)).otherwise(F.greatest(centre - half, F.lit(0.0)))
+                           .alias("share_low"),
+                           F.when(m == n, F.lit(1.0)).otherwise(F.least(centre + half, F.lit(1.0)))
+                           .alias("share_high"))

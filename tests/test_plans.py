@@ -42,3 +42,14 @@ def test_spread_only_splits_narrow_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
+
+
+def test_reel_strip_estimates(spark, medium):
+    rows = wagers.reel_strip_estimates(spark, medium).collect()
+    by_reel = {}
+    for r in rows:
+        by_reel.setdefault((r["dataset"], r["reel"]), []).append(r)
+        assert 0.0 <= r["share_low"] <= r["share"] <= r["share_high"] <= 1.0
+    for group in by_reel.values():
+        assert abs(sum(r["share"] for r in group) - 1.0) < 1e-9
+        assert len({r["spins"] for r in group}) == 1
