@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 2 << 20
 
 # Odd multiplier of the polynomial codes, and a fixed random value per byte.
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_CODES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BYTE_CODES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -70,8 +70,9 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(32))
 
 
-def _powers(count: int) -> np.ndarray:
-    out = np.full(max(count, 1), _BASE, np.uint64)
+def powers_of(base: np.uint64, count: int) -> np.ndarray:
+    """The first powers of an odd number, modulo 2**64."""
+    out = np.full(max(count, 1), base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -84,7 +85,7 @@ def run_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     total = int(lengths.sum())
     firsts = np.cumsum(lengths) - lengths
     place = np.arange(total) - np.repeat(firsts, lengths)
-    terms = _BYTE_CODES[data[place + np.repeat(starts, lengths)]] * _powers(int(lengths.max()))[place]
+    terms = BYTE_CODES[data[place + np.repeat(starts, lengths)]] * powers_of(BASE, int(lengths.max()))[place]
     return mix(np.add.reduceat(terms, firsts))
 
 
@@ -119,7 +120,7 @@ class Words:
         at = np.flatnonzero(self.doc[:len(codes) - size + 1] == self.doc[size - 1:])
         total = np.zeros(len(at), np.uint64)
         for k in range(size):
-            total = total * _BASE + codes[at + k]
+            total = total * BASE + codes[at + k]
         return mix(total), at
 
 
