@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
@@ -36,7 +37,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
-def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
+def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType,
                column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``function`` to slices of ``df`` (see :func:`slices`); ``None`` results are left out."""
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotflow.llm import contamination, near_duplicates, packing, personal_data, quality, secrets
+from slotflow.llm import contamination, near_duplicates, packing, passages, personal_data, quality, repeats, secrets
 from slotflow.sources.tables import read_table
 
 
@@ -30,6 +30,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.overlap_digest(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 13 words that an earlier one has."""
+    return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that occur twice in the corpus."""
+    return repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, mixed by source.
 

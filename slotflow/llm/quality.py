@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from slotflow.llm.batches import map_slices, run_codes, words_of, mix
+from slotflow.llm.batches import map_slices, mix, run_codes, words_of
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words"]
 
@@ -102,8 +103,9 @@ def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
     sums = lambda doc, what: np.bincount(doc, what, len(counts)).astype(np.int64)
     columns = [counts, sums(words.doc, per_word), _per_text(_SYMBOL[data], words.offsets),
                sums(line_doc, again), sums(line_doc, np.ones(len(lines))), sums(words.doc, repeated[:len(words.doc)])]
-    return pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c, pa.int64()) for c in columns]],
-                                      names=["doc_id", *MEASURES])
+    carried = [name for name in batch.schema.names if name != "text"]
+    return pa.RecordBatch.from_arrays([*map(batch.column, carried), *[pa.array(c, pa.int64()) for c in columns]],
+                                      names=[*carried, *MEASURES])
 
 
 def ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -116,8 +118,13 @@ def ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     a word that equal an earlier line.  A null or empty text has no words.  One
     row is returned for each input row, repeated ids and null ids included.
     """
-    measured = map_slices(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), _measure,
-                          "doc_id bigint, " + ", ".join(f"{m} bigint" for m in MEASURES))
+    return _with_failures(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), rules)
+
+
+def _with_failures(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The measures and failure bits beside all columns but ``text``."""
+    carried = [field for field in texts.schema if field.name != "text"]
+    measured = map_slices(texts, _measure, StructType([*carried, *[StructField(m, LongType()) for m in MEASURES]]))
     bits = F.lit(0).cast("bigint")
     for k, rule in enumerate(rules):
         bits = bits.bitwiseOR(F.when(F.expr(rule.condition), F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint"))
@@ -156,6 +163,12 @@ def ablations(rows: DataFrame, policy: Policy = STRICT) -> DataFrame:
     ).drop("bit")
 
 
+def good_documents(documents: DataFrame, policy: Policy = STRICT) -> DataFrame:
+    """The documents that pass the policy, with all their columns."""
+    rows = _with_failures(documents.select("text", F.struct("*").alias("document")), RULES)
+    return rows.where(~fails(policy)).select("document.*")
+
+
 def quality_verdicts(documents: DataFrame, policy: Policy = STRICT) -> DataFrame:
     """Measures, the fixed base test and the policy's verdict for every document.
 
