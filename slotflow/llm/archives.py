@@ -114,7 +114,7 @@ def _record(row: dict) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def write_warc(found: DataFrame, folder: str, least: int = 100, file_bytes: int = 16 << 20) -> DataFrame:
+def write_warc(found: DataFrame, folder: str, least: int = 100, file_bytes: int = 8 << 20) -> DataFrame:
     """Write captures as gzipped WARC files into ``folder``; returns the files' names.
 
     Of captures with equal payloads of at least ``least`` bytes the earliest (then the

@@ -22,8 +22,8 @@ ANSWER = "id bigint, bucket int, codes binary"
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Four buckets for each shuffle partition, the setting that follows the size of the data."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """One bucket for each shuffle partition, the setting that follows the size of the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def bucket_of(codes: np.ndarray, buckets: int) -> np.ndarray:

@@ -35,7 +35,7 @@ class Encoder:
     other characters, so a text is encoded piece by piece at those places.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 250_000):
         import tiktoken
 
         with open(path, "rb") as lines:
@@ -129,7 +129,7 @@ def _pack(tokenizer: str, window: int, quantum: int):
 
 
 def pack(documents: DataFrame, tokenizer: str, window: int = 1024, quantum: int = 128,
-         weights: dict[str, float] | None = None, part_bytes: int = 16 << 20) -> DataFrame:
+         weights: dict[str, float] | None = None, part_bytes: int = 8 << 20) -> DataFrame:
     """Pack every token of ``documents`` (``doc_id``, ``text``, ``source``) into windows.
 
     ``tokenizer`` is the path of a byte-level BPE rank file that all executors can read.  A document is its ids

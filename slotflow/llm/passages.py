@@ -108,5 +108,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     named = source.where(F.col("doc_id").isNotNull())
     near = answers(map_slices(named, probe, PACKED), np.uint32, _in_blocks, lambda codes: codes >> 1)
-    regions = map_slices(with_found(source, near, "doc_id").where("found IS NOT NULL"), extend, PACKED)
+    # Both joins deal out the same columns of the documents by id, so Spark moves the texts once.
+    regions = map_slices(with_found(source, near, "doc_id"), extend, PACKED)
     return map_slices(with_found(source, answers(regions, np.uint64, _in_earlier), "doc_id"), cut, RESULT)

@@ -147,7 +147,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
              pa.array(sums, pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     shared = answers(map_slices(source, anchors, PACKED), np.uint32, _twice)
-    strings = map_slices(with_found(source, shared, "row").where("found IS NOT NULL"), candidates,
+    strings = map_slices(with_found(source, shared, "row"), candidates,
                          "id bigint, at bigint, bucket int, digest binary, string binary")
     # Copies of a string are one string with a count before any of them are compared.
     distinct = strings.groupBy("digest").agg(F.count("*").alias("n"), F.first("bucket").alias("bucket"),
