@@ -1,8 +1,8 @@
 """Moving very many small codes between documents and the tasks that compare them.
 
 One row per code would cost several times its eight bytes.  Here a row holds all codes
-of a slice of documents that fall into one bucket, as packed arrays, and the answer is
-one row for each document and bucket.
+of a slice of documents that fall into one bucket, as packed arrays.  The answers go
+back in the same form, packed by groups of documents.
 """
 
 from __future__ import annotations
@@ -11,14 +11,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotflow.llm.batches import mix
+from slotflow.llm.batches import mix, slices
 
 PACKED = "bucket int, docs binary, counts binary, codes binary"
-ANSWER = "id bigint, bucket int, codes binary"
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -55,47 +53,69 @@ def pack(ids: np.ndarray, bucket: np.ndarray, codes: np.ndarray) -> pa.RecordBat
 
 
 def answers(packed: DataFrame, kind: type, decide: Callable[[np.ndarray, np.ndarray], np.ndarray],
-            clean: Callable[[np.ndarray], np.ndarray] = lambda codes: codes) -> DataFrame:
-    """Compare all codes of a bucket, and send back those that ``decide(ids, codes)`` marks.
+            targets: int, clean: Callable[[np.ndarray], np.ndarray] = lambda codes: codes) -> DataFrame:
+    """Compare all codes of a bucket, and pack those that ``decide(ids, codes)`` marks by target.
 
-    Returns ``id`` and ``found``, a list of buckets and codes, for documents with any.
+    A target is a group of documents (see :func:`target_of`), so the number of rows does not
+    follow the number of documents.
     """
     def run(table: pa.Table) -> pa.Table:
-        join = lambda name, of: np.frombuffer(b"".join(table.column(name).to_pylist()), of)
-        ids, codes = np.repeat(join("docs", np.int64), join("counts", np.int32)), join("codes", kind)
+        ids, codes = _unpacked(table, kind)
         marked = decide(ids, codes)
         ids, codes = ids[marked], clean(codes[marked])
-        order = np.lexsort((codes, ids))
-        ids, codes = ids[order], codes[order]
-        once = _cuts(ids, codes)[:-1]
-        ids, codes = ids[once], codes[once]
-        cuts = _cuts(ids) if len(ids) else np.zeros(1, np.int64)
-        bucket = table.column("bucket")[0].as_py()
-        return pa.table([pa.array(ids[cuts[:-1]], pa.int64()), pa.array(np.full(len(cuts) - 1, bucket), pa.int32()),
-                         _blobs(codes, cuts)], names=["id", "bucket", "codes"])
+        out = pack(ids, ((ids ^ (ids >> 20)) % targets).astype(np.int32), codes)
+        origin = pa.array(np.full(out.num_rows, table.column("bucket")[0].as_py()), pa.int32())
+        return pa.Table.from_arrays([origin, *out.columns], names=["origin", *out.schema.names])
 
-    return (packed.groupBy("bucket").applyInArrow(run, ANSWER)
-            .groupBy("id").agg(F.collect_list(F.struct("bucket", "codes")).alias("found")))
+    return packed.groupBy("bucket").applyInArrow(run, f"origin int, {PACKED}")
 
 
-def _keys(doc: np.ndarray, bucket: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    return mix(codes.astype(np.uint64) + mix((doc.astype(np.uint64) << np.uint64(32)) + bucket.astype(np.uint64)))
+def target_of(key: str, targets: int) -> Column:
+    """The target of a document whose id is in column ``key``; null ids share one."""
+    id_ = F.coalesce(F.col(key), F.lit(0))
+    return F.pmod(id_.bitwiseXOR(F.shiftright(id_, 20)), F.lit(targets)).cast("int")
 
 
-def is_found(found: pa.Array, kind: type, doc: np.ndarray, bucket: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Which codes of a slice were sent back to their own document."""
-    rows = found.flatten()
-    if not len(rows):
-        return np.zeros(len(codes), bool)
-    lengths = pa.compute.list_value_length(found).fill_null(0).to_numpy(zero_copy_only=False)
-    blobs = rows.field("codes").to_pylist()
-    sizes = np.array([len(b) for b in blobs]) // np.dtype(kind).itemsize
-    owner = np.repeat(np.repeat(np.arange(len(found)), lengths), sizes)
-    where = np.repeat(rows.field("bucket").to_numpy(), sizes)
-    return np.isin(_keys(doc, bucket, codes), _keys(owner, where, np.frombuffer(b"".join(blobs), kind)))
+def target_count(buckets: int) -> int:
+    """A prime number of targets, so that ids with a common factor are spread as well."""
+    return next(n for n in range(max(buckets, 2), 3 * buckets + 3) if all(n % k for k in range(2, int(n**.5) + 1)))
 
 
-def with_found(documents: DataFrame, found: DataFrame, key: str) -> DataFrame:
-    """The documents with what was sent back to them, or null."""
-    return documents.join(found, documents[key] == found["id"], "left").drop("id")
+def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    join = lambda name, of: np.frombuffer(b"".join(table.column(name).to_pylist()), of)
+    return np.repeat(join("docs", np.int64), join("counts", np.int32)), join("codes", kind)
 
+
+def _keys(ids: np.ndarray, origin: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return mix(codes.astype(np.uint64) + mix(ids.astype(np.uint64) + mix(origin.astype(np.uint64))))
+
+
+class Found:
+    """The codes that were sent back to the documents of a target."""
+
+    def __init__(self, table: pa.Table, kind: type):
+        ids, codes = _unpacked(table, kind)
+        sizes = [len(x) // np.dtype(kind).itemsize for x in table.column("codes").to_pylist()]
+        self._keys = np.unique(_keys(ids, np.repeat(table.column("origin").to_numpy(), sizes), codes))
+
+    def has(self, ids: pa.Array, doc: np.ndarray, bucket: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Which codes of a slice were sent back; ``doc`` is the place of each code's document in ``ids``."""
+        if not len(self._keys) or not len(codes):
+            return np.zeros(len(codes), bool)
+        keys = _keys(ids.fill_null(0).to_numpy()[doc], bucket, codes)
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return (self._keys[at] == keys) & ids.is_valid().to_numpy(zero_copy_only=False)[doc]
+
+
+def with_answers(documents: DataFrame, answered: DataFrame, kind: type, schema: str,
+                 function: Callable[[pa.RecordBatch, Found], pa.RecordBatch | None]) -> DataFrame:
+    """Apply ``function`` to slices of ``documents`` (with a column ``target``) and what was sent back to them."""
+    empty = pa.schema([(f.split()[0], {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}[
+        f.split()[1]]) for f in schema.split(", ")]).empty_table()
+
+    def run(docs: pa.Table, back: pa.Table) -> pa.Table:
+        found = Found(back, kind)
+        out = [function(piece, found) for piece in slices(docs.to_batches())]
+        return pa.Table.from_batches([x for x in out if x is not None and x.num_rows], empty.schema) if out else empty
+
+    return documents.groupBy("target").cogroup(answered.groupBy("bucket")).applyInArrow(run, schema)

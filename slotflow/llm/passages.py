@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.llm.batches import Words, covered, map_slices, words_of
-from slotflow.llm.exchange import PACKED, answers, bucket_count, bucket_of, is_found, pack, with_found
+from slotflow.llm.exchange import (PACKED, Found, answers, bucket_count, bucket_of, pack, target_count, target_of,
+                                   with_answers)
 
 RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
 
@@ -68,7 +69,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     """
     block = (window + 1) // 2
     buckets = bucket_count(documents.sparkSession)
-    source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    targets = target_count(buckets)
+    source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").withColumn(
+        "target", target_of("doc_id", targets))
 
     def windows(batch: pa.RecordBatch, size: int) -> tuple[Words, np.ndarray, np.ndarray]:
         words = words_of(batch.column("text"))
@@ -82,18 +85,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         return pack(batch.column("doc_id").to_numpy()[doc], bucket_of(codes, buckets),
                     _short(codes) << np.uint32(1) | aligned.astype(np.uint32))
 
-    def extend(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    def extend(batch: pa.RecordBatch, found: Found) -> pa.RecordBatch:
         words, codes, at = windows(batch, block)
-        hit = at[is_found(batch.column("found"), np.uint32, words.doc[at], bucket_of(codes, buckets), _short(codes))]
+        ids = batch.column("doc_id")
+        hit = at[found.has(ids, words.doc[at], bucket_of(codes, buckets), _short(codes))]
         codes, at = words.window_codes(words.codes(), window)
         before = window - block
         near = covered(np.maximum(hit - before, 0), hit - np.maximum(hit - before, 0) + 1, len(words.starts) + 1)
         codes, at = codes[near[at]], at[near[at]]
-        return pack(batch.column("doc_id").to_numpy()[words.doc[at]], bucket_of(codes, buckets), codes) if len(at) else None
+        return pack(ids.fill_null(0).to_numpy()[words.doc[at]], bucket_of(codes, buckets), codes)
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def cut(batch: pa.RecordBatch, found: Found) -> pa.RecordBatch:
         words, codes, at = windows(batch, window)
-        hit = at[is_found(batch.column("found"), np.uint64, words.doc[at], bucket_of(codes, buckets), codes)]
+        hit = at[found.has(batch.column("doc_id"), words.doc[at], bucket_of(codes, buckets), codes)]
         gone = covered(hit, np.full(len(hit), window), len(words.starts) + window)[:len(words.starts)]
         raw, first = words.data.tobytes(), words.first.tolist()
         sums = []
@@ -107,7 +111,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
                                           names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     named = source.where(F.col("doc_id").isNotNull())
-    near = answers(map_slices(named, probe, PACKED), np.uint32, _in_blocks, lambda codes: codes >> 1)
-    # Both joins deal out the same columns of the documents by id, so Spark moves the texts once.
-    regions = map_slices(with_found(source, near, "doc_id"), extend, PACKED)
-    return map_slices(with_found(source, answers(regions, np.uint64, _in_earlier), "doc_id"), cut, RESULT)
+    near = answers(map_slices(named, probe, PACKED), np.uint32, _in_blocks, targets, lambda codes: codes >> 1)
+    # Both steps group the same columns of the documents by target, so Spark moves the texts once.
+    regions = with_answers(source, near, np.uint32, PACKED, extend)
+    return with_answers(source, answers(regions, np.uint64, _in_earlier, targets), np.uint64, RESULT, cut)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.llm.batches import BASE, BYTE_CODES, covered, map_slices, mix, powers_of, text_buffers
-from slotflow.llm.exchange import PACKED, answers, bucket_count, bucket_of, is_found, pack, with_found
+from slotflow.llm.exchange import (PACKED, Found, answers, bucket_count, bucket_of, pack, target_count, target_of,
+                                   with_answers)
 from slotflow.llm.suffixes import repeated_starts
 
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
@@ -92,8 +93,9 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
     null or repeated.  A longer ``inner`` string makes fewer false candidates and more anchors.
     """
     buckets = bucket_count(documents.sparkSession)
+    targets = target_count(buckets)
     source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
-                              F.xxhash64("doc_id", "text").alias("row"))
+                              F.xxhash64("doc_id", "text").alias("row")).withColumn("target", target_of("row", targets))
 
     def runs_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Runs]:
         data, offsets = text_buffers(batch.column("text"))
@@ -104,10 +106,10 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
         doc, anchor = (np.repeat(x, 1 + runs.inside) for x in (runs.doc, runs.anchor))
         return pack(batch.column("row").to_numpy()[doc], bucket_of(anchor, buckets), _short(anchor))
 
-    def candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def candidates(batch: pa.RecordBatch, found: Found) -> pa.RecordBatch:
         data, offsets, runs = runs_of(batch)
         bucket = bucket_of(runs.anchor, buckets)
-        kept = is_found(batch.column("found"), np.uint32, runs.doc, bucket, _short(runs.anchor))
+        kept = found.has(batch.column("row"), runs.doc, bucket, _short(runs.anchor))
         doc, start = runs.doc[kept], runs.start[kept]
         raw = data.tobytes()
         strings = [raw[a:a + n + length - 1] for a, n in zip(start.tolist(), runs.places[kept].tolist())]
@@ -146,9 +148,9 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
             [batch.column("doc_id"), *[pa.array(c, pa.int64()) for c in (np.diff(offsets), total(gone), total(gone & ~before))],
              pa.array(sums, pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    shared = answers(map_slices(source, anchors, PACKED), np.uint32, _twice)
-    strings = map_slices(with_found(source, shared, "row"), candidates,
-                         "id bigint, at bigint, bucket int, digest binary, string binary")
+    shared = answers(map_slices(source, anchors, PACKED), np.uint32, _twice, targets)
+    strings = with_answers(source, shared, np.uint32, "id bigint, at bigint, bucket int, digest binary, string binary",
+                           candidates)
     # Copies of a string are one string with a count before any of them are compared.
     distinct = strings.groupBy("digest").agg(F.count("*").alias("n"), F.first("bucket").alias("bucket"),
                                              F.first("string").alias("string"))
@@ -156,4 +158,4 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
     start = (F.col("at") + F.col("first")).alias("start")
     spans = (strings.select("id", "at", "digest").join(found, "digest")
              .groupBy("id").agg(F.collect_set(F.struct(start, (F.col("places") + length - 1).alias("size"))).alias("spans")))
-    return map_slices(with_found(source, spans, "row"), cut, RESULT)
+    return map_slices(source.join(spans, F.col("row") == F.col("id"), "left").drop("id"), cut, RESULT)
