@@ -13,26 +13,32 @@ from html.parser import HTMLParser
 _BODY_RE = re.compile(r"<body\b[^>]*>(.*?)(?:</body\s*>|\Z)", re.IGNORECASE | re.DOTALL)
 _WS_RE = re.compile(r"\s+")
 _SKIP = {"script", "style", "noscript", "template"}
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Tags inside a line of text; every other tag ends a word.
+_INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "small", "span",
+           "strong", "sub", "sup", "u", "var", "wbr"}
 
 
 class _PageParser(HTMLParser):
-    def __init__(self, nav_class: str):
+    def __init__(self, nav_class: str, has_body: bool):
         super().__init__(convert_charrefs=True)
         self.nav_class = nav_class
         self.title_parts: list[str] = []
         self.body_parts: list[str] = []
         self.links: list[str] = []
         self._in_title = False
-        self._in_body = False
+        self._titles = 0
+        self._in_body = not has_body  # a page without the tag is all body
         self._skip_depth = 0
         self._nav_depth = 0
         self._ul_stack: list[bool] = []
         self._link: list[str] | None = None
 
     def handle_starttag(self, tag, attrs):
+        if tag not in _INLINE:
+            self.body_parts.append(" ")
         if tag == "title":
             self._in_title = True
+            self._titles += 1
         elif tag == "body":
             self._in_body = True
         elif tag in _SKIP:
@@ -46,6 +52,8 @@ class _PageParser(HTMLParser):
             self._link = []
 
     def handle_endtag(self, tag):
+        if tag not in _INLINE:
+            self.body_parts.append(" ")
         if tag == "title":
             self._in_title = False
         elif tag == "body":
@@ -60,7 +68,9 @@ class _PageParser(HTMLParser):
 
     def handle_data(self, data):
         if self._in_title:
-            self.title_parts.append(data)
+            if self._titles == 1:  # later ones belong to images
+                self.title_parts.append(data)
+            return
         if self._skip_depth:
             return
         if self._in_body:
@@ -73,7 +83,7 @@ def page_fields(html: str | None, nav_class: str = "nav-list") -> tuple:
     """(title, body_text, body_html, nav_links) of one page."""
     if html is None:
         return None, None, None, []
-    parser = _PageParser(nav_class)
+    parser = _PageParser(nav_class, re.search(r"<body\b", html, re.IGNORECASE) is not None)
     try:
         parser.feed(html)
         parser.close()
@@ -82,7 +92,7 @@ def page_fields(html: str | None, nav_class: str = "nav-list") -> tuple:
     if parser._link is not None:
         parser.links.append(_WS_RE.sub(" ", "".join(parser._link)).strip())
     title = _WS_RE.sub(" ", "".join(parser.title_parts)).strip() or None
-    body_text = _WS_RE.sub(" ", " ".join(parser.body_parts)).strip()
+    body_text = _WS_RE.sub(" ", "".join(parser.body_parts)).strip()
     match = _BODY_RE.search(html)
     body_html = match.group(1) if match else None
     return title, (body_text if match or body_text else None), body_html, parser.links

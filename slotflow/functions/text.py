@@ -48,3 +48,8 @@ def iso_utc_micros(ts) -> Column:
     Assumes a UTC session time zone (see ``slotflow.session.use_utc``).
     """
     return F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+def once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` needs it inside lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotflow.session import sized_broadcast, state_root
+from slotflow.session import state_root
 
 
 def _level_positions(levels: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def cluster_members(items: DataFrame, probe_ids: Sequence[int], id_col: str = "t
     probe_groups = (items.select(F.col(id_col).alias("probe_id"), F.col(group_col).alias("_g"))
                     .join(F.broadcast(probes), "probe_id", "inner"))
     probe_groups = probe_groups.withColumnRenamed("_g", group_col)
-    return (items.join(sized_broadcast(probe_groups), group_col, "inner")
+    return (items.join(probe_groups, group_col, "inner")
             .select("probe_id", *items.columns))
 
 
@@ -102,11 +102,14 @@ def price_clusters(items: DataFrame, ratio: float = 1.2, id_col: str = "trim_id"
     """
     body = normalize_body_type(F.col(body_col))
     p = F.col(price_col)
-    band = F.when(p > 0, F.floor(F.log(float(ratio), p))).cast("int")
+    near = F.floor(F.log(float(ratio), p)).cast("int")
+    # The logarithm of a price on an edge can fall just beside it; the edges decide.
+    band = F.when(p > 0, F.when(p < F.pow(F.lit(ratio), near), near - 1)
+                  .when(p >= F.pow(F.lit(ratio), near + 1), near + 1).otherwise(near)).cast("int")
     tagged = items.select(F.col(id_col), p.alias(price_col), body.alias("body_type_norm"), band.alias("price_band"))
     tagged = tagged.withColumn("price_cluster", F.xxhash64("body_type_norm", "price_band"))
     sizes = tagged.groupBy("price_cluster").agg(F.count(F.lit(1)).alias("members"))
-    return (tagged.join(sized_broadcast(sizes), "price_cluster", "inner")
+    return (tagged.join(sizes, "price_cluster", "inner")
             .select(id_col, price_col, "body_type_norm", "price_band",
                     F.pow(F.lit(ratio), F.col("price_band")).alias("band_low"),
                     F.pow(F.lit(ratio), F.col("price_band") + 1).alias("band_high"),

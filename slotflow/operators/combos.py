@@ -53,13 +53,11 @@ def winning_combos(spins: DataFrame, outcome: str = "WIN") -> DataFrame:
 def combo_value_pairs(spins: DataFrame, a: str = "credits_total", b: str = "credits_wagered") -> DataFrame:
     """Every distinct ``a`` paired with every distinct ``b`` within a combination.
 
-    Both sides are de-duplicated before the join, so the join input is bounded
-    by distinct values, not by spins; skewed combinations are split by the
-    adaptive skew-join handling.
+    Both sets of distinct values come from one aggregation, so the spins are
+    read once.
     """
-    left = spins.select(*COMBO, a).distinct()
-    right = spins.select(*COMBO, b).distinct()
-    return left.join(right, COMBO, "inner").select(*COMBO, a, b)
+    sets = spins.groupBy(*COMBO).agg(F.collect_set(F.struct(a)).alias("_a"), F.collect_set(F.struct(b)).alias("_b"))
+    return sets.select(*COMBO, "_b", F.inline("_a")).select(*COMBO, a, F.inline("_b"))
 
 
 def combo_values(spins: DataFrame, fields=("credits_total", "credits_wagered", "credits_won", "ts")) -> DataFrame:

@@ -24,7 +24,9 @@ def reel_symbol_counts(spins: DataFrame, keys: Sequence[str] = ("dataset",)) ->
     """
     keys = list(keys)
     is_bar = F.col("_s").isin(BAR_SYMBOLS).cast("long")
-    weighted = F.array(F.struct(F.col("_s").alias("symbol"), F.lit(1).cast("long").alias("w")),
+    # A logged symbol with the name of the class is not one of its members.
+    own = F.when(F.col("_s") == ANY_BARS, F.lit(0)).otherwise(F.lit(1)).cast("long")
+    weighted = F.array(F.struct(F.col("_s").alias("symbol"), own.alias("w")),
                        F.struct(F.lit(ANY_BARS).alias("symbol"), is_bar.alias("w")))
     return (spins.select(*keys, F.posexplode("symbols").alias("_pos", "_s"))
             .select(*keys, (F.col("_pos") + 1).cast("int").alias("reel"), F.inline(weighted))

@@ -7,6 +7,8 @@ shuffle of one row per item and task), never a collection of a hot group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,10 @@ def frequent_likes(counts: DataFrame, min_count: int = 50) -> DataFrame:
 
 
 def distinct_likers(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per item (HyperLogLog++, relative s.d. ``rsd``)."""
+    """Approximate distinct users per item, with a relative error of about ``rsd``.
+
+    The sketches start small and grow with what they hold, so an item with one like costs a few bytes.
+    """
+    size = max(4, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
     return (pairs.where(F.col("uid").isNotNull() & F.col("item").isNotNull()).groupBy("item")
-            .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("users_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", size)).cast("double").alias("users_est")))

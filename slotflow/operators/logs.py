@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.functions.text import null_if_empty, split_fields, strip_chars, strip_trailing, strip_ws
+from slotflow.functions.text import null_if_empty, once, split_fields, strip_chars, strip_trailing, strip_ws
 
 EMBEDDED_REELS = "struct<reels:array<struct<symbol:string,yoffset:int>>>"
 SYSLOG_COLUMNS = ["generated_at", "received_at", "source_id", "source_name", "source_ip",
@@ -52,7 +52,8 @@ def embedded_reels(lines: DataFrame, min_length: int = 53, marker: str = "reels"
     payload = embedded_payload(F.col("message"))
     parsed = F.from_json(payload, EMBEDDED_REELS)
     strict = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    valid = strict.isNotNull()
+    one = payload.startswith("{") & F.try_variant_get(strict, "$[1]", "variant").isNull()
+    valid = strict.isNotNull() & one
     return msgs.select("line_id", "file", F.length("message").cast("int").alias("message_length"),
                        F.when(valid, payload).alias("payload"), F.when(valid, parsed["reels"]).alias("reels"))
 
@@ -107,21 +108,20 @@ def kv_pairs(message: Column) -> Column:
 
     Trailing '#' characters are removed first; an unpaired last token is dropped.
     Pairs are sorted by key and then by position (latest first), and the first
-    pair of each key is kept: O(m log m) per message, also for long messages.
+    pair of each key is kept.  Tokens and sorted pairs are each computed once, so
+    the cost grows little faster than the message.
     """
-    tokens = F.split(strip_trailing(message, "#"), "#", -1)
-    pairs_n = F.floor(F.size(tokens) / 2).cast("int")
-    idx = F.when(pairs_n > 0, F.sequence(F.lit(0), pairs_n - 1)).otherwise(F.array().cast("array<int>"))
-    pairs = F.transform(idx, lambda i: F.struct(F.get(tokens, 2 * i).alias("key"),
-                                               F.get(tokens, 2 * i + 1).alias("value"), i.alias("i")))
-
-    def newest_first(x, y):
-        return (F.when(x["key"] < y["key"], -1).when(x["key"] > y["key"], 1)
-                .when(x["i"] > y["i"], -1).when(x["i"] < y["i"], 1).otherwise(0))
-
-    ordered = F.array_sort(pairs, newest_first)
-    last = F.filter(ordered, lambda p, j: (j == 0) | (F.get(ordered, j - 1)["key"] != p["key"]))
-    return F.transform(last, lambda p: F.struct(p["key"].alias("key"), p["value"].alias("value")))
+    def pairs(tokens):
+        n = F.floor(F.size(tokens) / 2).cast("int")
+        idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(idx, lambda i: F.struct(F.get(tokens, 2 * i).alias("key"), (-i).alias("i"),
+                                                   F.get(tokens, 2 * i + 1).alias("value")))
+
+    def newest(ordered):
+        last = F.filter(ordered, lambda p, j: (j == 0) | (F.get(ordered, j - 1)["key"] != p["key"]))
+        return F.transform(last, lambda p: F.struct(p["key"].alias("key"), p["value"].alias("value")))
+
+    return once(F.sort_array(once(F.split(strip_trailing(message, "#"), "#", -1), pairs)), newest)
 
 
 def kv_map(message: Column) -> Column:

@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotflow.operators.counts import ANY_BARS, BAR_SYMBOLS
-from slotflow.session import sized_broadcast
 
 DEC = "decimal(38,0)"
 PAR_COLUMNS = ["code", "s1", "s2", "s3", "r1", "r2", "r3", "total1", "total2", "total3",
@@ -54,15 +53,14 @@ def scaled_award(award: Column, factor: int) -> Column:
     """
     if factor >= 0:
         return (award * F.lit(factor)).cast("bigint")
-    d = abs(factor)
-    return F.when(award >= 0, F.floor(award / F.lit(d))).otherwise(-F.floor(-award / F.lit(d))).cast("bigint")
+    return F.call_function("div", award.cast("bigint"), F.lit(abs(factor)))
 
 
 def scaled_awards(paytable: DataFrame, codes: DataFrame, factors: Sequence[int]) -> DataFrame:
     """Scaled award of every code in ``codes`` and factor; an unknown code gives 1, unscaled."""
     factor_list = F.array(*[F.lit(int(f)) for f in factors])
     probes = codes.select("code").distinct().select("code", F.explode(factor_list).alias("factor"))
-    joined = probes.join(sized_broadcast(paytable.select("code", "award")), "code", "left")
+    joined = probes.join(paytable.select("code", "award"), "code", "left")
     scaled = F.lit(None).cast("bigint")
     for f in sorted(set(int(x) for x in factors)):
         scaled = F.when(F.col("factor") == f, scaled_award(F.col("award"), f)).otherwise(scaled)
@@ -96,22 +94,14 @@ def _sheet(lines: DataFrame, keys: list[str], reels: int) -> DataFrame:
 
 
 def _paytable(paytable: DataFrame) -> DataFrame:
-    return sized_broadcast(paytable.select("code", "symbol", "run_length", "award"))
+    return paytable.select("code", "symbol", "run_length", "award")
 
 
-# A paytable is a short list of game rules; anything longer is not a paytable.
-PAYTABLE_MAX_LINES = 10_000
-
-
-def _paytable_rows(paytable: DataFrame):
-    """The pay lines as a literal array of structs, to attach every line to every group."""
-    rows = paytable.select("code", "symbol", "run_length", "award").limit(PAYTABLE_MAX_LINES + 1).collect()
-    if len(rows) > PAYTABLE_MAX_LINES:
-        raise ValueError(f"paytable has more than {PAYTABLE_MAX_LINES} lines")
-    return F.array(*[F.struct(F.lit(r["code"]).cast("string").alias("code"),
-                              F.lit(r["symbol"]).cast("string").alias("symbol"),
-                              F.lit(r["run_length"]).cast("int").alias("run_length"),
-                              F.lit(r["award"]).cast("bigint").alias("award")) for r in rows])
+def _pay_lines(paytable: DataFrame):
+    """All pay lines as one array, to attach every line to every group."""
+    line = F.struct(F.col("code").cast("string").alias("code"), F.col("symbol").cast("string").alias("symbol"),
+                    F.col("run_length").cast("int").alias("run_length"), F.col("award").cast("bigint").alias("award"))
+    return paytable.agg(F.collect_list(line)).scalar()
 
 
 def par_sheet(counts: DataFrame, paytable: DataFrame, keys: Sequence[str] = ("dataset",),
@@ -140,7 +130,7 @@ def par_sheet_exact(counts: DataFrame, paytable: DataFrame, keys: Sequence[str]
 
     ``counts`` are per-reel counts of every symbol (``reel_symbol_counts``).
     Each group's counts are folded into one small symbol map and every pay
-    line (a short, size-checked rule list) is attached to it, so every line
+    line is attached to it, so every line
     appears even for a symbol never seen.
     """
     keys = list(keys)
@@ -150,8 +140,8 @@ def par_sheet_exact(counts: DataFrame, paytable: DataFrame, keys: Sequence[str]
         F.map_from_entries(F.collect_list(F.struct(
             "symbol", F.array(*[F.coalesce(F.col(f"n{i}"), F.lit(0)) for i in range(1, reels + 1)])))).alias("_m"),
         *[F.sum(F.when(real, F.col(f"n{i}"))).cast("bigint").alias(f"total{i}") for i in range(1, reels + 1)])
-    lines = per_group.select(*keys, "_m", *[f"total{i}" for i in range(1, reels + 1)],
-                             F.inline(_paytable_rows(paytable)))
+    lines = per_group.withColumn("_lines", _pay_lines(paytable)).select(
+        *keys, "_m", *[f"total{i}" for i in range(1, reels + 1)], F.inline("_lines"))
     lines = lines.select(*keys, "code", "symbol", "run_length", "award",
                          *[F.coalesce(F.get(F.try_element_at("_m", F.col("symbol")), i - 1),
                                       F.lit(0)).cast("bigint").alias(f"n{i}") for i in range(1, reels + 1)],

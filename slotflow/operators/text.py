@@ -47,5 +47,6 @@ def bigram_shares(bigrams: DataFrame, words: DataFrame) -> DataFrame:
     """
     counts = (bigrams.join(F.broadcast(words.select(F.col("word").alias("first"))), "first", "inner")
               .groupBy("first", "bigram").agg(F.count(F.lit(1)).alias("n")))
-    share = F.lit(100.0) * F.col("n") / F.sum("n").over(Window.partitionBy("first"))
-    return counts.select(F.col("first").alias("word"), "bigram", share.alias("pct"), F.col("n").cast("bigint"))
+    totals = counts.groupBy("first").agg(F.sum("n").alias("_all"))
+    share = F.lit(100.0) * F.col("n") / F.col("_all")
+    return counts.join(totals, "first").select(F.col("first").alias("word"), "bigram", share.alias("pct"), F.col("n").cast("bigint"))

@@ -9,8 +9,8 @@ from slotflow.operators import combos as K
 from slotflow.operators import documents as D
 from slotflow.operators import spins as S
 from slotflow.plans import wagers as PW
+from slotflow.session import use_utc
 from slotflow.sources import wagers as W
-from slotflow.session import sized_broadcast, use_utc
 from slotflow.sources.tables import read_table, spread
 
 
@@ -96,12 +96,12 @@ def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "wager_lines").select("line_id", "file", "line")
     listed = manifest.select("file", "dataset", "time_format", F.col("skipped").alias("skip"),
                              F.lit(True).alias("listed"))
-    joined = lines.join(sized_broadcast(listed), "file", "left")
+    joined = spread(lines).join(listed, "file", "left")
     processed = F.col("listed").isNotNull() & ~F.coalesce(F.col("skip"), F.lit(True))
     # Lines of unlisted or skipped files are blanked before parsing, so the one
     # scan parses only what it must.
     marked = joined.withColumn("_proc", processed).withColumn("line", F.when(F.col("_proc"), F.col("line")))
-    per_file = (W.parse_wager_lines(spread(marked), keep=("_proc",)).groupBy("file").agg(
+    per_file = (W.parse_wager_lines(marked, keep=("_proc",)).groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("_proc") & F.col("reason").isNull(), 1)).alias("accepted"),
         F.count(F.when(F.col("_proc") & F.col("reason").isNotNull(), 1)).alias("rejected")))

@@ -23,7 +23,7 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     lines = read_table(spark, data_dir, "wager_lines")
     manifest = read_table(spark, data_dir, "log_manifest")
-    return W.parse_wager_lines(spread(W.select_wager_lines(lines, manifest)))
+    return W.parse_wager_lines(W.select_wager_lines(spread(lines), manifest))
 
 
 def flat_spins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session helpers: building a session, state folders and size-checked broadcasts."""
+"""Session helpers: building a session and state folders."""
 
 from __future__ import annotations
 
@@ -6,13 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Conservative row ceiling for tables that are broadcast to every executor
-# (manifests, paytables, probe lists).  Above it the join falls back to a
-# shuffle join that adaptive execution may still turn into a broadcast.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "slotflow",
@@ -65,6 +59,8 @@ def state_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     app = sc.applicationId
     if app not in _LOCAL_STATE:
         _LOCAL_STATE[app] = tempfile.mkdtemp(prefix="slotflow-state-")
@@ -78,20 +74,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(state_root(spark).rstrip("/"), job, uuid.uuid4().hex)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows of a small dimension table.
-    Larger tables are left to the planner (shuffle join, or an adaptive
-    broadcast when runtime statistics allow it).
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def ship_by_value(*modules) -> None:
     """Serialize functions of ``modules`` by value when they run inside Python workers.
 

@@ -40,7 +40,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Only inputs that arrive in fewer splits than that (a small table, or one
     large unsplittable file) are redistributed round-robin; a large input with
     many splits is left as it is, so no shuffle is added where parallelism
-    already exists.  Used before CPU-heavy per-row parsing.
+    already exists.  Used before CPU-heavy per-row parsing.  ``df`` must be a
+    plain scan: its splits are then known without running anything.
     """
     if df.isStreaming:
         return df

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.text import null_if_empty, split_fields
 from slotflow.operators.logs import syslog_rows
-from slotflow.session import sized_broadcast
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
@@ -46,6 +45,12 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "\t")
             .option("mode", "PERMISSIVE").option("nullValue", "").csv(path))
 
 
+def _full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as the file system that holds it completes it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def read_wager_logs(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """All wager log files a manifest lists, read in one scan: line_id, file, line.
 
@@ -53,9 +58,11 @@ def read_wager_logs(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     ``line_id`` is unique within the read.
     """
     paths = [r["file"] for r in manifest.select("file").distinct().collect()]
-    lines = read_lines(spark, paths)
-    listed = sized_broadcast(manifest.select(F.col("file").alias("_listed")).distinct())
-    return (lines.join(listed, F.col("file").endswith(F.col("_listed")), "inner")
+    listed = spark.createDataFrame([(p, _full_path(spark, p)) for p in paths], "_listed string, _path string")
+    # The metadata column holds an encoded address; a plus sign in it stands for itself.
+    decoded = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
+    lines = read_lines(spark, paths).withColumn("_path", F.regexp_replace(decoded, "^file:/+", "file:/"))
+    return (lines.join(listed, "_path")
             .select(F.monotonically_increasing_id().alias("line_id"), F.col("_listed").alias("file"), "line"))
 
 

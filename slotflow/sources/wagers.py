@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.text import is_true_flag
 from slotflow.functions.times import parse_log_time
-from slotflow.session import sized_broadcast
 
 # Declared schema of one wager record.  restrictedCurrencyTotal drifts between
 # an object and a bare number, so it is read as text; it is not used further.
 WAGER_RECORD = (
     "struct<reels:array<struct<symbol:string>>,"
     "creditsTotal:int,creditsWagered:int,creditsWon:int,"
-    "wagerOutcome:string,time:string,restrictedCurrencyTotal:string>"
+    "wagerOutcome:string,time:string,restrictedCurrencyTotal:string,_end:int>"
 )
 WAGER_ARRAY = f"array<{WAGER_RECORD}>"
 
@@ -44,29 +43,31 @@ def normalize_manifest(manifest: DataFrame) -> DataFrame:
 def select_wager_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines of the listed, non-skipped log files, tagged with dataset and time format.
 
-    The manifest is small (one row per log file): below the broadcast row
-    ceiling it is broadcast and the line scan is not shuffled for this join;
-    a larger manifest falls back to a shuffle join.
+    The manifest has one row per log file; Spark broadcasts it when its size
+    allows, and the line scan is then not shuffled for this join.
     """
     listed = (normalize_manifest(manifest).where(~F.col("skipped"))
               .select("file", "dataset", "time_format"))
-    return lines.select("line_id", "file", "line").join(sized_broadcast(listed), "file", "inner")
+    return lines.select("line_id", "file", "line").join(listed, "file", "inner")
 
 
 def _parse_candidates(line: Column) -> Column:
     """Records parsed from a line holding one JSON object, optionally followed by one '}'.
 
-    Wrapping the text in brackets makes the JSON reader reject any trailing
-    content; a line ending in '}}' is first tried without its last character.
+    The text is read as the first element of an array whose second element is an
+    end mark, so anything before, after or between objects shows.  A line ending in
+    '}}' is first tried without its last character.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), WAGER_ARRAY)
-    without_surplus = F.from_json(
-        F.concat(F.lit("["), line.substr(F.lit(1), F.length(line) - 1), F.lit("]")), WAGER_ARRAY)
-    return F.coalesce(F.when(line.endswith("}}"), without_surplus), wrapped)
+    text = F.trim(line)
+    strict = {"allowSingleQuotes": "false"}
+    array = lambda x: F.from_json(F.concat(F.lit("["), x, F.lit(',{"_end":1}]')), WAGER_ARRAY, strict)
+    without_surplus = array(text.substr(F.lit(1), F.length(text) - 1))
+    return F.coalesce(F.when(text.endswith("}}"), without_surplus), array(text))
 
 
 def _single_object(line: Column, candidates: Column) -> Column:
-    return F.when(F.ltrim(line).startswith("{") & (F.size(candidates) == 1), candidates[0])
+    alone = (F.size(candidates) == 2) & F.get(candidates, F.lit(1))["_end"].eqNullSafe(F.lit(1))
+    return F.when(F.ltrim(line).startswith("{") & alone, candidates[0])
 
 
 def parse_wager_lines(selected: DataFrame, zone: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from slotflow.plans import log_jobs, wagers
 def _plan(df) -> str:
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
-    return text.split("== Initial Plan ==")[0]
+    return text.split("\n+- == Initial Plan ==")[0]  # a subquery's plan has the same heading, further in
 
 
 def test_report_scans_wager_lines_once_without_python(spark, medium):
