@@ -8,6 +8,7 @@ back in the same form, packed by groups of documents.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -107,14 +108,17 @@ class Found:
         return (self._keys[at] == keys) & ids.is_valid().to_numpy(zero_copy_only=False)[doc]
 
 
-def with_answers(documents: DataFrame, answered: DataFrame, kind: type, schema: str,
-                 function: Callable[[pa.RecordBatch, Found], pa.RecordBatch | None]) -> DataFrame:
-    """Apply ``function`` to slices of ``documents`` (with a column ``target``) and what was sent back to them."""
+def with_answers(documents: DataFrame, answered: DataFrame, read: Callable[[pa.Table], Any], schema: str,
+                 function: Callable[[pa.RecordBatch, Any], pa.RecordBatch | None]) -> DataFrame:
+    """Apply ``function`` to slices of ``documents`` (with a column ``target``) and what was sent back to them.
+
+    The rows of ``answered`` name their target in ``bucket``; ``read`` prepares those of one target.
+    """
     empty = pa.schema([(f.split()[0], {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}[
         f.split()[1]]) for f in schema.split(", ")]).empty_table()
 
     def run(docs: pa.Table, back: pa.Table) -> pa.Table:
-        found = Found(back, kind)
+        found = read(back)
         out = [function(piece, found) for piece in slices(docs.to_batches())]
         return pa.Table.from_batches([x for x in out if x is not None and x.num_rows], empty.schema) if out else empty
 

@@ -113,5 +113,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     named = source.where(F.col("doc_id").isNotNull())
     near = answers(map_slices(named, probe, PACKED), np.uint32, _in_blocks, targets, lambda codes: codes >> 1)
     # Both steps group the same columns of the documents by target, so Spark moves the texts once.
-    regions = with_answers(source, near, np.uint32, PACKED, extend)
-    return with_answers(source, answers(regions, np.uint64, _in_earlier, targets), np.uint64, RESULT, cut)
+    regions = with_answers(source, near, lambda back: Found(back, np.uint32), PACKED, extend)
+    return with_answers(source, answers(regions, np.uint64, _in_earlier, targets), lambda back: Found(back, np.uint64),
+                        RESULT, cut)

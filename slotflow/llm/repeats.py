@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,30 +116,42 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
         strings = [raw[a:a + n + length - 1] for a, n in zip(start.tolist(), runs.places[kept].tolist())]
         return pa.RecordBatch.from_arrays(
             [pa.array(batch.column("row").to_numpy()[doc]), pa.array(start - offsets[doc], pa.int64()),
-             pa.array(bucket[kept], pa.int32()),
+             pa.array(bucket[kept], pa.int32()), pa.array(runs.anchor[kept].view(np.int64)),
              pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in strings], pa.binary()),
-             pa.array(strings, pa.binary())], names=["id", "at", "bucket", "digest", "string"])
+             pa.array(strings, pa.binary())], names=["id", "at", "bucket", "anchor", "digest", "string"])
 
     def compare(table: pa.Table) -> pa.Table:
-        strings = table.column("string").to_pylist()
-        copies = table.column("n").to_numpy()
-        text = np.frombuffer(b"".join(strings), np.uint8)
-        ends = np.cumsum([len(s) for s in strings])
-        starts = np.append(0, ends[:-1])
+        # Where all strings of an anchor are copies of one, there is nothing to tell apart.
+        _, group, count = np.unique(table.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
+        copied = table.column("n").to_numpy() > 1
+        alike = (count[group] == 1) & copied
+        sizes = pa.compute.binary_length(table.column("string")).to_numpy()
+        table, copied, same = table.filter(pa.array(~alike)), copied[~alike], table.column("digest").filter(pa.array(alike))
+        text = np.frombuffer(b"".join(table.column("string").to_pylist()), np.uint8)
+        ends = np.cumsum(sizes[~alike])
+        starts = ends - sizes[~alike]
         usable = np.repeat(ends, ends - starts) - np.arange(len(text)) >= length
-        found = repeated_starts(text, usable, length) | (usable & np.repeat(copies > 1, ends - starts))
+        found = repeated_starts(text, usable, length) | (usable & np.repeat(copied, ends - starts))
         edge = np.diff(np.concatenate([[0], found.astype(np.int8), [0]]))
         first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         own = np.searchsorted(ends, first, side="right")
-        return pa.table({"digest": table.column("digest").take(pa.array(own)),
-                         "first": pa.array(first - starts[own], pa.int64()), "places": pa.array(last - first, pa.int64())})
+        whole = sizes[alike] - length + 1
+        return pa.table({"digest": pa.chunked_array([*table.column("digest").take(pa.array(own)).chunks, *same.chunks], pa.binary()),
+                         "first": pa.array(np.concatenate([first - starts[own], np.zeros(len(whole), np.int64)]), pa.int64()),
+                         "places": pa.array(np.concatenate([last - first, whole]), pa.int64())})
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def by_id(back: pa.Table) -> list[np.ndarray]:
+        columns = [back.column(c).to_numpy() for c in ("id", "start", "size")]
+        return [c[np.argsort(columns[0], kind="stable")] for c in columns]
+
+    def cut(batch: pa.RecordBatch, spans: list[np.ndarray]) -> pa.RecordBatch:
         data, offsets = text_buffers(batch.column("text"))
-        spans = batch.column("spans")
-        rows = np.repeat(np.arange(len(spans)), pa.compute.list_value_length(spans).fill_null(0).to_numpy(zero_copy_only=False))
-        flat = spans.flatten()
-        gone = covered(flat.field("start").to_numpy() + offsets[rows], flat.field("size").to_numpy(), len(data))
+        ids, start, size = spans
+        own = batch.column("row").to_numpy()
+        first = np.searchsorted(ids, own)
+        many = np.searchsorted(ids, own, side="right") - first
+        at = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+        gone = covered(start[at] + np.repeat(offsets[:-1], many), size[at], len(data))
         before = np.concatenate([[False], gone[:-1]])[:len(data)]
         before[offsets[:-1][offsets[:-1] < len(data)]] = False
         total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
@@ -149,13 +162,12 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
              pa.array(sums, pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     shared = answers(map_slices(source, anchors, PACKED), np.uint32, _twice, targets)
-    strings = with_answers(source, shared, np.uint32, "id bigint, at bigint, bucket int, digest binary, string binary",
-                           candidates)
+    strings = with_answers(source, shared, lambda back: Found(back, np.uint32),
+                           "id bigint, at bigint, bucket int, anchor bigint, digest binary, string binary", candidates)
     # Copies of a string are one string with a count before any of them are compared.
-    distinct = strings.groupBy("digest").agg(F.count("*").alias("n"), F.first("bucket").alias("bucket"),
-                                             F.first("string").alias("string"))
+    distinct = strings.groupBy("digest").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("bucket", "anchor", "string")])
     found = distinct.groupBy("bucket").applyInArrow(compare, "digest binary, first bigint, places bigint")
-    start = (F.col("at") + F.col("first")).alias("start")
-    spans = (strings.select("id", "at", "digest").join(found, "digest")
-             .groupBy("id").agg(F.collect_set(F.struct(start, (F.col("places") + length - 1).alias("size"))).alias("spans")))
-    return map_slices(source.join(spans, F.col("row") == F.col("id"), "left").drop("id"), cut, RESULT)
+    spans = (strings.select("id", "at", "digest").distinct().join(found, "digest")
+             .select(target_of("id", targets).alias("bucket"), "id", (F.col("at") + F.col("first")).alias("start"),
+                     (F.col("places") + length - 1).alias("size")))
+    return with_answers(source, spans, by_id, RESULT, cut)
