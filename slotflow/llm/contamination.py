@@ -99,6 +99,10 @@ def _with_items(checked: DataFrame, owned: DataFrame) -> DataFrame:
     # The windows of a document stand for its set of items, which copies of a document share.
     counted = checked.select("doc_id", "n_words", n_hit.alias("n_hit"),
                              F.array_sort(F.array_distinct(F.transform("hits", lambda h: F.xxhash64(h["window"])))).alias("set"))
+    # Written, because both sides of the last join read it and the texts should be split once.
+    folder = run_folder(checked.sparkSession, "benchmark-hits")
+    counted.write.parquet(folder)
+    counted = checked.sparkSession.read.parquet(folder)
     named = (counted.where("n_hit > 0").select("set").distinct().select("set", F.explode("set").alias("key"))
              .join(owned.select(F.xxhash64("window").alias("key"), "item_id"), "key")
              .groupBy("set").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
