@@ -167,12 +167,15 @@ def observed_rtp(spark: SparkSession, data_dir: str) -> DataFrame:
     spins = distinct_three_reel(spark, data_dir).groupBy("dataset").agg(
         F.count(F.lit(1)).alias("spins"), F.sum("credits_wagered").cast("bigint").alias("credits_wagered"),
         F.sum("credits_won").cast("bigint").alias("credits_won"),
-        F.avg((F.col("outcome") == F.lit("WIN")).cast("double")).alias("observed_win_rate"))
-    compat = P.rtp_summary(rtp_report(spark, data_dir)).select("dataset", F.col("rtp").alias("rtp_compat"))
-    exact = rtp_report_exact(spark, data_dir).groupBy("dataset").agg(
+        F.avg(F.col("outcome").eqNullSafe("WIN").cast("double")).alias("observed_win_rate"))
+    compat = P.rtp_summary(rtp_report(spark, data_dir)).select(
+        F.col("dataset").alias("_classic"), F.col("rtp").alias("rtp_compat"))
+    exact = rtp_report_exact(spark, data_dir).groupBy(F.col("dataset").alias("_exact")).agg(
         F.first("rtp").alias("rtp_exact"),
         (F.sum("adj_hits").cast("double") / F.first("cycles").cast("double")).alias("hit_frequency_exact"))
-    out = spins.join(compat, "dataset", "left").join(exact, "dataset", "left")
+    # A plain equality would push "dataset is not null" into one side only, and the logs would be read twice.
+    out = (spins.join(compat, F.col("dataset").eqNullSafe(F.col("_classic")), "left")
+           .join(exact, F.col("dataset").eqNullSafe(F.col("_exact")), "left"))
     return out.select(
         "dataset", F.col("spins").cast("bigint").alias("spins"), "credits_wagered", "credits_won",
         F.when(F.col("credits_wagered") > 0, F.lit(100.0) * F.col("credits_won") / F.col("credits_wagered"))

@@ -19,6 +19,11 @@ def _flatten_for_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _by_folder(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of a folder together, so that it gets few files; Spark splits the large ones."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", partition_by: Sequence[str] = (),
                     mode: str = "errorifexists", header: bool = False) -> None:
     """Store rows as delimited text without quoting or white-space trimming.
@@ -26,7 +31,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", partition_by: Seq
     ``partition_by`` writes one folder per value (``<col>=<value>``), e.g. one
     folder per dataset; nested values are written as JSON text.
     """
-    writer = (_flatten_for_text(df).write.mode(mode)
+    writer = (_by_folder(_flatten_for_text(df), partition_by).write.mode(mode)
               .option("sep", sep).option("quote", "").option("escape", "")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("header", header).option("nullValue", ""))
@@ -37,7 +42,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", partition_by: Seq
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Store rows as JSON lines, null fields included."""
-    writer = df.write.mode(mode).option("ignoreNullFields", False)
+    writer = _by_folder(df, partition_by).write.mode(mode).option("ignoreNullFields", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

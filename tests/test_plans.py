@@ -34,6 +34,7 @@ def test_observed_rtp(spark, medium):
     assert rows and all(r["observed_rtp"] is None or r["observed_rtp"] >= 0 for r in rows)
     assert all(r["spins"] > 0 for r in rows)
     assert all(0 <= r["hit_frequency_exact"] <= 1 and 0 <= r["observed_win_rate"] <= 1 for r in rows)
+    assert _plan(wagers.observed_rtp(spark, medium)).count("wager_lines.parquet") == 1
 
 
 def test_spread_only_splits_narrow_inputs(spark):
