@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; returns the pieces of the packed sequences."""
+    """Apply all stages to the table ``documents``; returns the pieces of the packed sequences with their token ids."""
     docs = read_table(spark, data_dir, "documents")
     folder = run_folder(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotflow.llm import contamination, near_duplicates, packing, passages, personal_data, quality, repeats, secrets
 from slotflow.sources.tables import read_table
@@ -41,12 +42,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens, mixed by source.
+    """All documents packed into sequences of 1,024 tokens, mixed by source, with the CRC-32 of each piece's ids.
 
     ``tokenizer`` is a byte-level BPE rank file, by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer)
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset", "source")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ import base64
 import functools
 import heapq
 import re
-import zlib
 from array import array
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 # How the vocabulary's byte-level BPE splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
+PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, source string")
 
 
@@ -116,14 +115,14 @@ def _pack(tokenizer: str, window: int, quantum: int):
         turn = np.searchsorted(place, starts, side="right") - 1
         doc = np.searchsorted(doc_at, starts, side="right") - 1
         ids = memoryview(b"".join(parts))
-        sums = [zlib.crc32(ids[4 * a:4 * (a + n)]) for a, n in zip(starts.tolist(), length.tolist())]
+        pieces = pa.chunked_array([[ids[4 * a:4 * (a + n)] for a, n in zip(starts.tolist(), length.tolist())]], pa.binary())
         part = docs.column("part")[0].as_py()
-        columns = [starts - doc_at[doc], length, np.array(sums, np.int64), sizes[doc], turns[turn, 3] + (part << 32),
-                   turns[turn, 4] + starts - place[turn]]
-        return pa.Table.from_arrays(
-            [docs.column("doc_id").take(pa.array(doc)), *[pa.array(c, pa.int64()) for c in columns],
-             docs.column("source").take(pa.array(doc))],
-            names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
+        number = lambda column: pa.array(column, pa.int64())
+        return pa.table({
+            "doc_id": docs.column("doc_id").take(pa.array(doc)), "start": number(starts - doc_at[doc]),
+            "length": number(length), "ids": pieces, "doc_tokens": number(sizes[doc]),
+            "sequence_id": number(turns[turn, 3] + (part << 32)), "offset": number(turns[turn, 4] + starts - place[turn]),
+            "source": docs.column("source").take(pa.array(doc))})
 
     return run
 
@@ -136,8 +135,9 @@ def pack(documents: DataFrame, tokenizer: str, window: int = 1024, quantum: int
     and a closing id 0; a null text is the closing id alone.  The target share of a source is its share
     of the corpus, or its part of ``weights`` (sources without a weight share what the smallest one
     gets); a source that runs out leaves its room to the others.  Only the last window of a part can
-    be short.  Returns one row for each piece: where it lies in its document and in its sequence, the
-    CRC-32 of its ids, the document's number of tokens and its source.
+    be short.  Returns one row for each piece: where it lies in its document and in its sequence, its
+    ``ids`` as little-endian unsigned 32-bit numbers, the document's number of tokens and its source.
+    The pieces of a sequence, joined by ``offset``, are its tokens.
     """
     source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                               F.col("source").cast("string").alias("source"))

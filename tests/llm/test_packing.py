@@ -6,6 +6,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
+from slotflow.llm.jobs import packed_sequences
 from slotflow.llm.packing import Encoder, deal, pack
 from tests.llm.samples import odd_texts, sentence
 
@@ -40,7 +41,7 @@ def test_dealing_follows_the_shares_and_what_is_owed():
     assert first[0].tolist()[:3] == [1, 0, 100]
 
 
-def test_every_id_lies_in_one_piece(spark):
+def test_every_id_lies_in_one_piece(spark, tmp_path):
     rng = random.Random(4)
     texts = odd_texts() + [sentence(rng, rng.randint(1, 900)) for _ in range(120)]
     rows = [(k, t, rng.choice(["a", "a", "a", "b", None]), "x") for k, t in enumerate(texts)]
@@ -56,7 +57,7 @@ def test_every_id_lies_in_one_piece(spark):
         for p in sorted(own, key=lambda p: p.start):
             assert p.start == at and p.doc_tokens == len(ids)
             at += p.length
-            assert p.ids_crc32 == zlib.crc32(array("I", ids[p.start:at]).tobytes())
+            assert list(array("I", p.ids)) == ids[p.start:at]
         assert at == len(ids)
     ends = []
     for own in by_sequence.values():
@@ -65,6 +66,10 @@ def test_every_id_lies_in_one_piece(spark):
             assert p.offset == at
             at += p.length
         ends.append(at)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for p in packed_sequences(spark, str(tmp_path), PATH).collect():
+        ids = whole(texts[p.doc_id] or "") + [0]
+        assert p.ids_crc32 == zlib.crc32(array("I", ids[p.start:p.start + p.length]).tobytes())
     assert max(ends) == 256 and sum(e < 256 for e in ends) <= sum(len(t or "") for t in texts) * 2 // 60_000 + 1
 
 

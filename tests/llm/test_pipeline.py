@@ -23,4 +23,6 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     clean = set(range(12)) | {23}
     assert left == [clean | {20, 22}, clean | {22}, clean, clean]
     assert "[assign]" in docs.where("doc_id = 23").first().text
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == clean
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in pieces} == clean
+    assert all(len(r.ids) == 4 * r.length > 0 for r in pieces)
