@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,14 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def without_bytes(texts: pa.Array, gone: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """What is left of every text without the bytes marked in ``gone``, as ``kind`` (string or binary); null stays null."""
+    data, offsets = text_buffers(texts)
+    ends = offsets - np.concatenate([[0], np.cumsum(gone)])[offsets]
+    left = pa.Array.from_buffers(kind, len(texts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[~gone])])
+    return pa.compute.if_else(texts.is_valid(), left, pa.scalar(None, kind)) if texts.null_count else left
+
+
 def mix(codes: np.ndarray) -> np.ndarray:
     """Spread 64-bit codes over the whole range (a bijection)."""
     codes = codes ^ (codes >> np.uint64(32))

@@ -32,8 +32,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 13 words that an earlier one has."""
-    return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    """Counts, and the SHA-256 of the words kept, after removing passages of 13 words that an earlier document has."""
+    kept = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,16 @@ maximal repeat.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.llm.batches import Words, covered, map_slices, words_of
+from slotflow.llm.batches import Words, covered, map_slices, without_bytes, words_of
 from slotflow.llm.exchange import (PACKED, Found, answers, bucket_count, bucket_of, pack, target_count, target_of,
                                    with_answers)
 
-RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"
+RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 
 
 def _short(codes: np.ndarray) -> np.ndarray:
@@ -64,8 +62,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     Words are runs without spaces and the controls 0x09 to 0x0D.  Returns for each row of
     ``documents`` (``doc_id``, ``text``) the number of words and of removed words, and the
-    SHA-256 of the kept words joined by single spaces.  A null text has no words.  Rows
-    without an id lose nothing and take nothing from others; rows with equal ids are one document.
+    ``text`` that is left: removed words go with the space after them, all else stays as it was.
+    A null text has no words and stays null.  Rows without an id lose nothing and take nothing
+    from others; rows with equal ids are one document.
     """
     block = (window + 1) // 2
     buckets = bucket_count(documents.sparkSession)
@@ -99,16 +98,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
         words, codes, at = windows(batch, window)
         hit = at[found.has(batch.column("doc_id"), words.doc[at], bucket_of(codes, buckets), codes)]
         gone = covered(hit, np.full(len(hit), window), len(words.starts) + window)[:len(words.starts)]
-        raw, first = words.data.tobytes(), words.first.tolist()
-        sums = []
-        for a, b in zip(first[:-1], first[1:]):
-            kept = np.flatnonzero(~gone[a:b]) + a
-            sums.append(hashlib.sha256(b" ".join([raw[s:e] for s, e in zip(
-                words.starts[kept].tolist(), words.ends[kept].tolist())])).hexdigest())
-        removed = np.bincount(words.doc[gone], minlength=len(first) - 1)
+        after = np.minimum(np.append(words.starts[1:], len(words.data)), words.offsets[1:][words.doc])
+        cuts = covered(words.starts[gone], (after - words.starts)[gone], len(words.data))
+        removed = np.bincount(words.doc[gone], minlength=batch.num_rows)
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts, pa.int64()),
-                                           pa.array(removed, pa.int64()), pa.array(sums, pa.string())],
-                                          names=["doc_id", "n_words", "n_removed", "kept_sha256"])
+                                           pa.array(removed, pa.int64()),
+                                           without_bytes(batch.column("text"), cuts, pa.string())],
+                                          names=["doc_id", "n_words", "n_removed", "text"])
 
     named = source.where(F.col("doc_id").isNotNull())
     near = answers(map_slices(named, probe, PACKED), np.uint32, _in_blocks, targets, lambda codes: codes >> 1)

@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+from slotflow.llm.jobs import repeated_passages
 from slotflow.llm.passages import remove_repeated_passages
 from tests.llm.samples import documents, odd_texts, sentence
 
@@ -38,13 +39,21 @@ def mixed_texts(seed, count, vocabulary=None):
     return texts + texts[-6:] + ["a b " * 40, "a b " * 30]
 
 
-def test_removal_equals_brute_force(spark):
+def test_removal_equals_brute_force(spark, tmp_path):
     texts = mixed_texts(6, 200)
-    rows = remove_repeated_passages(documents(spark, texts)).collect()
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = repeated_passages(spark, str(tmp_path)).collect()
     assert len(rows) == len(texts)
     assert {r.doc_id: tuple(r)[1:] for r in rows} == expected(texts)
 
 
+def test_the_text_is_left_without_the_passage(spark):
+    passage = sentence(random.Random(3), 20)
+    texts = [passage, f"Été  one,\n\n{passage}\nand\ttwo ", f"日本 {passage}", passage, None, " a  b\n"]
+    rows = remove_repeated_passages(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: passage, 1: "Été  one,\n\nand\ttwo ", 2: "日本 ", 3: "", 4: None, 5: " a  b\n"}
+
+
 def test_empty_table_null_and_repeated_ids(spark):
     text = sentence(random.Random(1), 30)
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
