@@ -39,8 +39,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the strings of 400 bytes that occur twice in the corpus."""
-    return repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    """Counts, and the SHA-256 of the bytes kept, after removing strings of 400 bytes that occur twice in the corpus."""
+    kept = repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -18,12 +18,12 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.llm.batches import BASE, BYTE_CODES, covered, map_slices, mix, powers_of, text_buffers
+from slotflow.llm.batches import BASE, BYTE_CODES, covered, map_slices, mix, powers_of, text_buffers, without_bytes
 from slotflow.llm.exchange import (PACKED, Found, answers, bucket_count, bucket_of, pack, target_count, target_of,
                                    with_answers)
 from slotflow.llm.suffixes import repeated_starts
 
-RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
@@ -90,8 +90,8 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
     Texts are UTF-8 (null: empty), strings never cross documents, and an overlapping or
     second place in the same document counts.  Returns for each row of ``documents``
     (``doc_id``, ``text``) the number of bytes, of removed bytes and of removed runs, and the
-    SHA-256 of what is left.  Every row counts as a text of its own, also where ids are
-    null or repeated.  A longer ``inner`` string makes fewer false candidates and more anchors.
+    ``kept`` bytes (null for a null text), which can begin or end inside a character.  Every row
+    counts as a text of its own, also where ids are null or repeated.  A longer ``inner`` string makes fewer false candidates and more anchors.
     """
     buckets = bucket_count(documents.sparkSession)
     targets = target_count(buckets)
@@ -155,11 +155,9 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
         before = np.concatenate([[False], gone[:-1]])[:len(data)]
         before[offsets[:-1][offsets[:-1] < len(data)]] = False
         total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
-        left, ends = data[~gone].tobytes(), offsets - np.concatenate([[0], np.cumsum(gone)])[offsets]
-        sums = [hashlib.sha256(left[a:b]).hexdigest() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), *[pa.array(c, pa.int64()) for c in (np.diff(offsets), total(gone), total(gone & ~before))],
-             pa.array(sums, pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+             without_bytes(batch.column("text"), gone, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     shared = answers(map_slices(source, anchors, PACKED), np.uint32, _twice, targets)
     strings = with_answers(source, shared, lambda back: Found(back, np.uint32),

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from slotflow.llm.jobs import repeated_bytes
 from slotflow.llm.repeats import remove_repeated_bytes
 from slotflow.llm.suffixes import suffix_array
 from tests.llm.samples import documents, odd_texts, sentence
@@ -29,14 +30,20 @@ def expected(texts, length):
             if count[r[i:i + length]] > 1:
                 gone |= set(range(i, i + length))
         spans = sum(i - 1 not in gone for i in gone)
-        yield doc, len(r), len(gone), spans, hashlib.sha256(bytes(b for i, b in enumerate(r) if i not in gone)).hexdigest()
+        yield doc, len(r), len(gone), spans, bytes(b for i, b in enumerate(r) if i not in gone)
 
 
 @pytest.mark.parametrize("length, inner", [(60, 40), (33, 8), (400, 256)])
-def test_removal_equals_brute_force(spark, length, inner):
+def test_removal_equals_brute_force(spark, tmp_path, length, inner):
     texts = mixed_texts(length, 80) + ["ab" * 600, "x" * 900, sentence(random.Random(2), 300) * 2]
     rows = remove_repeated_bytes(documents(spark, texts), length, inner).collect()
-    assert sorted(map(tuple, rows)) == list(expected(texts, length))
+    want = list(expected(texts, length))
+    assert sorted((*r[:4], bytes(r.kept or b"")) for r in rows) == want
+    assert {r.doc_id for r in rows if r.kept is None} == {k for k, t in enumerate(texts) if t is None}
+    if length == 400:
+        documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+        assert sorted(map(tuple, repeated_bytes(spark, str(tmp_path)).collect())) == [
+            (*w[:4], hashlib.sha256(w[4]).hexdigest()) for w in want]
 
 
 def test_empty_table_null_and_repeated_ids(spark):
