@@ -101,40 +101,54 @@ _DISGUISES = re.compile(
     r"|(?<=[a-z0-9])(?P<plain>\s+at\s+)(?=[a-z0-9-]+(?:\s+dot\s+|\.)[a-z0-9-]+)"
     r"|(?<=[a-z0-9])(?P<after>\s+dot\s+)(?=[a-z])"
     rf"|(?P<spelled>(?<!\w)(?:{_TOKEN})(?:[\s,-]{{1,3}}(?:{_TOKEN}|[0-9](?![0-9]))){{6,}}(?!\w))", re.I)
-# First bytes of UTF-8 characters that the table above may replace.
-_FOREIGN = re.compile(rb"[\xce-\xd4\xd9-\xdf\xe0\xe1\xea\xf0]|\xc2[\xa0\xad]|\xe2(?:\x80[\x80-\x95\xaf]|[\x81\xb8])"
-                      rb"|\xe3[\x80\x82]|\xef[\xb8-\xbd]")
-_FLAT = bytes.maketrans(b"\t\n\r,-[{<", b"     (((")
-_PLAIN_AT = re.compile(rb" at +[a-z0-9 ]+?(?: dot |\.[a-z0-9])")
+
+
+def _foreign() -> re.Pattern[bytes]:
+    """The first two bytes of all characters that are replaced, are spaces, or equal a Latin letter without case."""
+    latin = re.compile("[a-z]", re.I)
+    seconds: dict[int, set[int]] = {}
+    for c in range(0x80, sys.maxunicode + 1):
+        char = chr(c)
+        if c in _TABLE or char in INVISIBLE or char.isspace() or latin.match(char):
+            first, second = char.encode()[:2]
+            seconds.setdefault(first, set()).add(second)
+    return re.compile(b"|".join(b"\\x%02x[%s]" % (first, b"".join(b"\\x%02x" % x for x in sorted(follow)))
+                                for first, follow in sorted(seconds.items())))
+
+
+_FOREIGN = _foreign()
+_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f", b" " * 9)
+_MARKS = bytes.maketrans(b",-[{<", b"  (((")
+_PLAIN_AT = re.compile(rb" at +[a-z0-9-]+\.[a-z0-9-]")
+_BRACKETED = re.compile(rb"\( *(?:at|@|arroba|dot|punto|point|punkt|\.) *[\])}>]")
+# The words as lower-case bytes; lowering bytes leaves accented capitals as they are.
+_RAW_WORDS = sorted({form.encode().lower() for word in [*_WORDS, *_SIGNS] for form in (word, word.upper())}, key=len, reverse=True)
+_RAW_TOKEN = b"|".join(_RAW_WORDS)
+_SPELLED = re.compile(rb"(?:%b)(?: {1,3}(?:%b|[0-9](?![0-9]))){6}" % (_RAW_TOKEN, _RAW_TOKEN))
 
 
 @functools.cache
 def _signs_of_disguise() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for word in _WORDS:
-        word = f" {word} ".encode().decode("latin-1")
-        found.add_word(word, ("digit", len(word)))
-    for word in ("at", "@", "arroba", "dot", "punto", "point", "punkt", "."):
-        for start in ("(", "( "):
-            found.add_word(start + word, ("bracket", len(start + word)))
-    found.add_word(" at ", ("at", 4))
+    for word in _RAW_WORDS:
+        found.add_word(word.decode("latin-1") + " ", ("spelled", len(word) + 1))
+    for word in (" at ", " dot "):
+        found.add_word(word, (word.strip(), len(word)))
     found.make_automaton()
     return found
 
 
 def may_be_disguised(raw: bytes) -> bool:
-    """A quick test that every text with a disguised identifier passes, and few others."""
+    """A quick test that every text changed by :class:`Normalised` passes, and few others."""
     if not raw.isascii() and _FOREIGN.search(raw):
         return True
-    flat = raw.lower().translate(_FLAT)
-    last, run = -9, 0
-    for end, (kind, size) in _signs_of_disguise().iter(f" {flat.decode('latin-1')} "):
-        if kind == "digit":
-            run = run + 1 if end - size - last <= 4 else 1
-            last = end
-            if run == 3:
-                return True
-        elif kind == "bracket" or _PLAIN_AT.match(flat, end - size):
+    spaced = raw.lower().translate(_SPACES)
+    flat = spaced.translate(_MARKS)
+    if _BRACKETED.search(flat):
+        return True
+    for end, (kind, size) in _signs_of_disguise().iter(flat.decode("latin-1")):
+        start = end + 1 - size
+        if kind == "dot" or (kind == "at" and _PLAIN_AT.match(spaced, start)) or (kind == "spelled" and _SPELLED.match(flat, start)):
             return True
     return False
 

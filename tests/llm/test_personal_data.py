@@ -49,6 +49,8 @@ def test_plain_identifiers_equal_plain_patterns(spark):
     ("call plus four nine three zero five five five one two three now", "phone",
      "plus four nine three zero five five five one two three"),
     ("card ４１１１ １１１１ １１１１ １１１１ ok", "card", "４１１１ １１１１ １１１１ １１１１"),
+    ("write jane@example dot org today", "email", "jane@example dot org"),
+    ("call:plus 4 9 3 0 5 5 5 1 2 3", "phone", "plus 4 9 3 0 5 5 5 1 2 3"),
     ("host one nine two dot one six eight dot one dot seven up", "ip", "one nine two dot one six eight dot one dot seven"),
 ])
 def test_disguised_identifiers_are_reported_at_their_source(text, kind, source):
@@ -56,6 +58,18 @@ def test_disguised_identifiers_are_reported_at_their_source(text, kind, source):
     assert (kind, text.index(source), text.index(source) + len(source), False) in found
 
 
+def test_the_quick_test_passes_every_text_that_normalising_changes():
+    rng = random.Random(5)
+    pieces = [" ", " ", "  ", "\t", "\x0b", "\x1f", "\u2028", "-", ", ", "(", "[ ", ")", " }", "<", ">", ".", "@", "at", "AT", "dot", "Dot",
+              "punto", "po\u0131nt", "arroba", "plus", "one", "zéro", "ZÉRO", "FÜNF", "un", "4", "5", "12", "jane", "x.org", "é", "\u05be", "\u2e40"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 16))) for _ in range(40_000)]
+    texts += [" ".join(rng.choice(["plus", "one", "ZÉRO", "4", "5", "dot"]) for _ in range(8)) for _ in range(500)]
+    texts += [chr(c) for c in range(0x80, 0x20000) if not 0xD800 <= c < 0xE000]
+    changed = [text for text in texts if pd_.Normalised(text).changed]
+    assert len(changed) > 5000
+    assert [text for text in changed if not pd_.may_be_disguised(text.encode())] == []
+
+
 def test_clean_texts_stay_clean():
     for text in ["We met at noon. The dot is small.", "one two three, go", "Меня зовут Анна", "un deux trois soleil",
                  "look at this. it is fine", "version 1.2.3 and 2.0"]:
