@@ -20,6 +20,20 @@ def test_replies_are_linked_through_quotes(spark):
                    8: (8, 0, None, "I do."), 9: (1, 3, 3, "a")}
 
 
+def linked(spark, texts):
+    rows = [(k, k, text) for k, text in enumerate(texts)]
+    found = conversations(spark.createDataFrame(rows, "message_id int, sent int, text string")).collect()
+    return {r.message_id: r.reply_to for r in found}
+
+
+def test_parts_of_passages_and_nested_quotes_are_linked(spark):
+    texts = ["The boat leaves at nine. Bring a coat! The pier\nis behind the old mill. Do not be late.",
+             "> Bring a coat!\nWhich one?", "> is behind the old mill. Do not be late.\nI know it.",
+             "> The boat leaves at nine. Bring\n> a coat!\nFine.", "> > Which one?\nThe blue one.",
+             "> This was sent elsewhere and is long.\n> > I know it.\nGood.", "> An unknown text that ends alike. Fine.\nNo link."]
+    assert linked(spark, texts) == {0: None, 1: 0, 2: 0, 3: 0, 4: 1, 5: 2, 6: None}
+
+
 def test_long_chains_and_empty_table(spark):
     rows = [(k, k, f"message number {k}" + (f"\n> message number {k - 1}" if k else "")) for k in range(70)]
     got = conversations(spark.createDataFrame(rows, "message_id int, sent int, text string")).collect()
