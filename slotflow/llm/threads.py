@@ -4,7 +4,8 @@ Quoted lines start with ">" marks, one for each level.  What a message quotes at
 first level was written by the message that it answers, so each quoted passage is
 hashed, without marks, case and line breaks, and looked up among the passages that
 messages say themselves.  Where that does not name one message, lines and sentences are
-looked up as well.
+looked up as well, each also together with the deeper quotes around it, which tell apart
+messages that say the same.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def _parse(batches):
 
 
 # What a key holds besides a piece of text, and its weight: each outweighs all before it together.
-ALONE, WHOLE = 1, 2
+ALONE, WHOLE, AFTER, BEFORE, BELOW, DEEPER = 1, 2, 4, 8, 16, 32
 
 
 def _mixed(*parts: int) -> int:
@@ -93,14 +94,32 @@ def _mixed(*parts: int) -> int:
 def keys(found: list[tuple[int, list[str]]], levels: range) -> Iterator[tuple[int, int, int, int, int, int, int]]:
     """Keys of all pieces of the passages at ``levels``: whole passages, their lines and their sentences.
 
-    Yields level, number and size of
+    A piece has a key alone, and one with each of: the next and the last passage quoted one level
+    deeper, all that is quoted one level deeper, and all deeper quotes.  Yields level, number and size of
     the passage, kind of piece, weight, key and size of the piece.
     """
     texts = [(level, " ".join(lines)) for level, lines in found]
     hashes = [_hash(text) for _, text in texts]
+    below: dict[int, list[int]] = {}
+    for (level, _), code in zip(texts, hashes):
+        below.setdefault(level, []).append(code)
+    joined = {level: _mixed(*codes) for level, codes in below.items()}
+    deeper: dict[int, int] = {}
+    code = 0
+    for level in sorted(joined, reverse=True):
+        deeper[level] = code = _mixed(joined[level], code)
+    after: list[int | None] = [None] * len(texts)
+    before: list[int | None] = [None] * len(texts)
+    for near, order in ((before, range(len(texts))), (after, range(len(texts) - 1, -1, -1))):
+        last: dict[int, int] = {}
+        for k in order:
+            near[k] = last.get(texts[k][0] + 1)
+            last[texts[k][0]] = hashes[k]
     for k, (level, text) in enumerate(texts):
         if level not in levels:
             continue
+        around = [(AFTER, after[k]), (BEFORE, before[k]), (BELOW, joined.get(level + 1)), (DEEPER, deeper.get(level + 1))]
+        around = [(weight, code) for weight, code in around if code is not None]
         for kind, pieces in enumerate(([text], found[k][1], [x for x in SENTENCE_END.split(text) if x])):
             if kind and len(pieces) == 1:
                 continue
@@ -109,6 +128,8 @@ def keys(found: list[tuple[int, list[str]]], levels: range) -> Iterator[tuple[in
                 yield level, k, len(text), kind, ALONE, own, len(piece)
                 if not kind:
                     yield level, k, len(text), kind, WHOLE, _mixed(WHOLE, own), len(piece)
+                for weight, code in around:
+                    yield level, k, len(text), kind, weight, _mixed(weight, own, code), len(piece)
 
 
 def _said_keys(batch: pa.RecordBatch) -> pa.RecordBatch:

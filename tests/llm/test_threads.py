@@ -39,3 +39,9 @@ def test_long_chains_and_empty_table(spark):
     got = conversations(spark.createDataFrame(rows, "message_id int, sent int, text string")).collect()
     assert {(r.message_id, r.conversation_id, r.depth) for r in got} == {(k, 0, k) for k in range(70)}
     assert conversations(spark.createDataFrame([], "message_id int, sent int, text string")).count() == 0
+
+
+def test_copies_are_told_apart_by_what_they_quote(spark):
+    texts = ["Shall we row?", "Shall we sail?", "Yes.\n\n> Shall we row?", "Yes.\n\n> Shall we sail?",
+             "When?\n\n> Yes.\n>\n> > Shall we sail?", "Where?\n\n> Yes.\n>\n> > Shall we row?", "Who?\n\n> Yes."]
+    assert linked(spark, texts) == {0: None, 1: None, 2: 0, 3: 1, 4: 3, 5: 2, 6: 2}
