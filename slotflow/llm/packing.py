@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # How the vocabulary's byte-level BPE splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A text that the vocabulary has as one token, numbered after all others.
+END_OF_TEXT = "<|endoftext|>"
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, source string")
@@ -39,12 +41,14 @@ class Encoder:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._model = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._model = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
+                                        special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
         self._most = most
         self._known: dict[str, bytes] = {}  # ids of pieces that follow a space
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", self._model.encode_ordinary(text)).tobytes() for text in texts]
+        return [array("I", self._model.encode(text, allowed_special="all") if END_OF_TEXT in text
+                      else self._model.encode_ordinary(text)).tobytes() for text in texts]
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""

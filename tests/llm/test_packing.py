@@ -14,7 +14,6 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-TOKENIZER.encode_special_tokens = True
 
 
 def whole(text):
