@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotflow.llm import contamination, near_duplicates, packing, passages, personal_data, quality, repeats, secrets
+from slotflow.llm import contamination, near_duplicates, packing, passages, personal_data, phrases, quality, repeats, secrets
 from slotflow.sources.tables import read_table
 
 
@@ -59,3 +59,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.quality_verdicts(read_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two or three words of every language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
