@@ -1,5 +1,6 @@
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from slotflow.llm import phrases
 from tests.llm.samples import odd_texts
 
-LOWER = str.maketrans(phrases.UPPER, phrases.LOWER)
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def mined(rows, min_count, top):
