@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotflow.functions.text import null_if_empty, split_fields
@@ -64,3 +64,51 @@ def distinct_likers(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
     size = max(4, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
     return (pairs.where(F.col("uid").isNotNull() & F.col("item").isNotNull()).groupBy("item")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", size)).cast("double").alias("users_est")))
+
+
+def similar_items(pairs: DataFrame, min_count: int = 50, top: int = 10, block: int = 1000) -> DataFrame:
+    """For each item liked ``min_count`` times, the ``top`` items whose likers overlap most with its own.
+
+    ``common`` is the number of shared likers and ``similarity`` their share of all who like either item; equal ones
+    are ordered by ``other_item``.  Every pair of items that a user likes counts once.  The items of a user who likes
+    more than ``block`` are dealt into blocks, and each two blocks meet in a group of their own, so
+    no task sees more than two blocks of a user.
+    """
+    known = pairs.where(F.col("uid").isNotNull() & F.col("item").isNotNull()).select("uid", "item")
+    popular = known.groupBy("item").agg(F.count(F.lit(1)).alias("likes")).where(F.col("likes") >= min_count).select("item")
+    likes = known.join(popular, "item").distinct()
+    heavy = likes.groupBy("uid").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = likes.join(heavy, "uid", "left").select("uid", "item", blocks.alias("blocks"),
+                                                    F.pmod(F.xxhash64("item"), blocks).cast("int").alias("own"))
+    one = dealt.select("uid", "item", F.col("own").alias("low"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("high"))
+    other = dealt.select("uid", F.col("item").alias("other"), F.explode(F.sequence(F.lit(0), "own")).alias("low"),
+                         F.col("own").alias("high"))
+    met = one.join(other, ["uid", "low", "high"]).where((F.col("low") < F.col("high")) | (F.col("item") < F.col("other")))
+    shared = (met.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")))
+    likers = likes.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    of = lambda name, n: likers.select(F.col("item").alias(name), F.col("n").alias(n))
+    sized = shared.join(of("a", "n_a"), "a").join(of("b", "n_b"), "b")
+    pair = lambda item, other: F.struct(F.col(item).alias("item"), F.col(other).alias("other_item"))
+    both = sized.select("common", (F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))).alias("similarity"),
+                        F.inline(F.array(pair("a", "b"), pair("b", "a"))))
+    order = Window.partitionBy("item").orderBy(F.desc("similarity"), "other_item")
+    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("item", "rank", "other_item", "common", "similarity"))
+
+
+def item_recommendations(pairs: DataFrame, similar: DataFrame, top: int = 10) -> DataFrame:
+    """Up to ``top`` items for each user, from those similar (see :func:`similar_items`) to the items they like.
+
+    ``score`` sums the similarities, rounded to nine decimals, and ``reasons`` counts them.  Items that the user
+    likes already are left out; users without another item have no rows.
+    """
+    likes = pairs.where(F.col("uid").isNotNull() & F.col("item").isNotNull()).select("uid", "item").distinct()
+    exact = F.col("similarity").cast("decimal(28,18)")  # a sum of these does not depend on their order
+    offered = (likes.join(similar.select("item", "other_item", exact.alias("similarity")), "item")
+               .groupBy("uid", F.col("other_item").alias("item"))
+               .agg(F.round(F.sum("similarity"), 9).cast("double").alias("score"), F.count(F.lit(1)).alias("reasons")))
+    order = Window.partitionBy("uid").orderBy(F.desc("score"), "item")
+    return (offered.join(likes, ["uid", "item"], "left_anti").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= top).select("uid", "rank", "item", "score", "reasons"))

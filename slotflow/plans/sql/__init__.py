@@ -19,6 +19,8 @@ def _raw(name: str) -> str:
 
 def load(name: str) -> str:
     text = _raw(name)
+    if "{similar_items}" in text:
+        text = text.replace("{similar_items}", _raw("similar_items"))
     if "{distinct_three_reel}" in text:
         text = text.replace("{distinct_three_reel}", _raw("distinct_three_reel_spins"))
     if "{flat_spins}" in text:

@@ -37,6 +37,16 @@ def frequent_likes(spark: SparkSession, data_dir: str, min_count: int = 50) -> D
     return L.frequent_likes(like_counts(spark, data_dir), min_count)
 
 
+def similar_items(spark: SparkSession, data_dir: str, min_count: int = 50, top: int = 10) -> DataFrame:
+    """For each frequently liked item, the ``top`` items whose likers overlap most with its own."""
+    return L.similar_items(like_pairs(spark, data_dir), min_count, top)
+
+
+def item_recommendations(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Up to ``top`` new items for each user, from those most similar to the items they like."""
+    return L.item_recommendations(like_pairs(spark, data_dir), similar_items(spark, data_dir), top)
+
+
 def approx_like_counts(spark: SparkSession, data_dir: str, support: float = 0.01, eps: float = 0.001) -> DataFrame:
     """Most liked items with counts over-estimated by at most ``eps`` of all pairs, in one pass."""
     pairs = like_pairs(spark, data_dir).where(F.col("uid").isNotNull())

@@ -50,6 +50,8 @@ CASES = [
     ("like_counts", text_jobs.like_counts, "like_counts", ["like_rows"], None),
     ("like_counts_compat", text_jobs.like_counts_compat, "like_counts_compat", ["like_rows"], None),
     ("frequent_likes", text_jobs.frequent_likes, "frequent_likes", ["like_rows"], None),
+    ("similar_items", text_jobs.similar_items, "similar_items", ["like_rows"], None),
+    ("item_recommendations", text_jobs.item_recommendations, "item_recommendations", ["like_rows"], None),
     ("top_words", text_jobs.top_words, "top_words", ["word_freqs"], None),
     ("title_bigrams", text_jobs.title_bigrams, "title_bigrams", ["titles"], None),
     ("bigram_shares", text_jobs.bigram_shares, "bigram_shares", ["titles", "word_freqs"], None),
