@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,17 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
+
+
+def write_log_store(lines: DataFrame, path: str) -> None:
+    """Store log lines (``file``, ``line``) as text, one file for each log, every line ended by a line feed.
+
+    Each log has a folder of its own, ``log=<key>``, with a key that :func:`log_key` derives from its name, so any name is safe.
+    """
+    keyed = lines.select("line", log_key("file").alias("log"))
+    keyed.repartition("log").write.partitionBy("log").mode("errorifexists").text(path)
+
+
+def log_key(name: str) -> Column:
+    """The folder key of a log: names that differ in anything, also in case or spaces, have different keys."""
+    return F.concat(F.lit("sha256-"), F.sha2(F.col(name), 256))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.text import null_if_empty, split_fields
 from slotflow.operators.logs import syslog_rows
+from slotflow.sinks.files import log_key
+from slotflow.sources.wagers import normalize_manifest
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
@@ -70,3 +72,25 @@ def read_syslog_archives(spark: SparkSession, paths: Sequence[str] | str) -> Dat
     """Hosted-syslog archives (``.tsv`` or ``.tsv.bz2``) in their nine typed columns."""
     lines = read_lines(spark, paths).withColumnRenamed("file", "archive")
     return syslog_rows(lines.withColumn("line_id", F.monotonically_increasing_id()))
+
+
+def listed_logs(manifest: DataFrame) -> DataFrame:
+    """The logs that a manifest wants loaded, with the keys of their folders in a log store."""
+    rows = normalize_manifest(manifest).where(~F.col("skipped"))
+    return rows.select("file", "dataset", "time_format", log_key("file").alias("log")).distinct()
+
+
+def read_listed_logs(spark: SparkSession, manifest: DataFrame, store: str) -> DataFrame:
+    """Every line of the logs that the manifest lists, from a log store (see ``write_log_store``).
+
+    Returns ``file``, ``dataset``, ``time_format`` and ``line``.  Only a line feed ends a line; nothing else is changed or left
+    out.  Folders of other logs are not read.  A listed log that the store lacks gives no rows; see :func:`missing_logs`.
+    """
+    lines = spark.read.schema("line string, log string").option("lineSep", "\n").text(store)
+    return lines.join(listed_logs(manifest), "log").select("file", "dataset", "time_format", "line")
+
+
+def missing_logs(spark: SparkSession, manifest: DataFrame, store: str) -> DataFrame:
+    """The listed logs (``file``, ``dataset``) that a log store lacks, found from its folders alone."""
+    there = spark.read.format("binaryFile").load(store).select("log").distinct()
+    return listed_logs(manifest).join(there, "log", "left_anti").select("file", "dataset")
