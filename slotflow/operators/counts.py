@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The seven symbols of the game's reel strips, as written in the logs.
@@ -20,20 +20,24 @@ def reel_symbol_counts(spins: DataFrame, keys: Sequence[str] = ("dataset",)) ->
     One aggregation over the exploded reels (a single scan, map-side partial
     counts).  Every reel also gets an ``Any bars`` row counting the spins with
     a bar symbol there (0 when none), computed in the same aggregation, so
-    later steps never re-read the spins.
+    later steps never re-read the spins.  ``of_class`` marks these rows, since a log may also show a
+    symbol with the name of the class, which is none of its members.
     """
     keys = list(keys)
     is_bar = F.col("_s").isin(BAR_SYMBOLS).cast("long")
-    # A logged symbol with the name of the class is not one of its members.
-    own = F.when(F.col("_s") == ANY_BARS, F.lit(0)).otherwise(F.lit(1)).cast("long")
-    weighted = F.array(F.struct(F.col("_s").alias("symbol"), own.alias("w")),
-                       F.struct(F.lit(ANY_BARS).alias("symbol"), is_bar.alias("w")))
+    weighted = F.array(F.struct(F.col("_s").alias("symbol"), F.lit(False).alias("of_class"), F.lit(1).cast("long").alias("w")),
+                       F.struct(F.lit(ANY_BARS).alias("symbol"), F.lit(True).alias("of_class"), is_bar.alias("w")))
     return (spins.select(*keys, F.posexplode("symbols").alias("_pos", "_s"))
             .select(*keys, (F.col("_pos") + 1).cast("int").alias("reel"), F.inline(weighted))
-            .groupBy(*keys, "reel", "symbol")
+            .groupBy(*keys, "reel", "symbol", "of_class")
             .agg(F.sum("w").cast("bigint").alias("n")))
 
 
+def class_row(counts: DataFrame) -> Column:
+    """Whether a count row is that of the ``Any bars`` class; counts without ``of_class`` tell it by the symbol."""
+    return F.col("of_class") if "of_class" in counts.columns else F.col("symbol") == F.lit(ANY_BARS)
+
+
 def with_any_bars(counts: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
     """Replace any stored ``Any bars`` rows by the sum of the bar symbols' rows per reel.
 
@@ -51,7 +55,7 @@ def with_any_bars(counts: DataFrame, keys: Sequence[str] = ("dataset",)) -> Data
 def named_symbol_counts(spin_counts: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
     """Counts of the seven named symbols plus the ``Any bars`` class; zero counts have no row."""
     keys = list(keys)
-    return (spin_counts.where(F.col("symbol").isin(NAMED_SYMBOLS + [ANY_BARS]) & (F.col("n") > 0))
+    return (spin_counts.where((F.col("symbol").isin(NAMED_SYMBOLS) | class_row(spin_counts)) & (F.col("n") > 0))
             .select(*keys, "symbol", "reel", "n"))
 
 
@@ -60,9 +64,10 @@ def exact_symbol_counts(spin_counts: DataFrame, keys: Sequence[str] = ("dataset"
     """Counts of every symbol seen in a group on every reel, zeros filled in, plus ``Any bars``.
 
     Built from the small count table alone: a symbol seen on any reel gets a
-    row on every reel.
+    row on every reel.  ``Any bars`` always is the class.
     """
     keys = list(keys)
+    spin_counts = spin_counts.where(class_row(spin_counts) | (F.col("symbol") != ANY_BARS))
     aligned = spin_counts.groupBy(*keys, "symbol").agg(
         F.array(*[F.coalesce(F.sum(F.when(F.col("reel") == i, F.col("n"))), F.lit(0)).cast("bigint")
                   for i in range(1, reels + 1)]).alias("_n"))
@@ -84,7 +89,7 @@ def saved_named_counts(reel_counts: DataFrame) -> DataFrame:
 
 def scale_counts(counts: DataFrame, divisor: int = 10) -> DataFrame:
     """Integer-divide every count, keeping the original where the quotient is 0."""
-    q = F.floor(F.col("n") / F.lit(divisor)).cast("bigint")
+    q = F.call_function("div", F.col("n"), F.lit(divisor))
     return counts.withColumn("n", F.when(q == 0, F.col("n")).otherwise(q))
 
 

@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotflow.operators.counts import ANY_BARS, BAR_SYMBOLS
+from slotflow.operators.counts import ANY_BARS, BAR_SYMBOLS, class_row
 
 DEC = "decimal(38,0)"
 PAR_COLUMNS = ["code", "s1", "s2", "s3", "r1", "r2", "r3", "total1", "total2", "total3",
@@ -38,8 +38,8 @@ RTP_COLUMNS = PAR_COLUMNS + ["total_out", "cycles", "rtp"]
 
 def align_reels(counts: DataFrame, keys: Sequence[str] = ("dataset",), reels: int = 3) -> DataFrame:
     """Counts side by side: keys, symbol, n1..nR (null where a reel has no row)."""
-    keys = list(keys)
-    return counts.groupBy(*keys, "symbol").agg(
+    keys = [*keys, "symbol", *(["of_class"] if "of_class" in counts.columns else [])]
+    return counts.groupBy(*keys).agg(
         *[F.max(F.when(F.col("reel") == i, F.col("n"))).cast("bigint").alias(f"n{i}")
           for i in range(1, reels + 1)])
 
@@ -135,10 +135,10 @@ def par_sheet_exact(counts: DataFrame, paytable: DataFrame, keys: Sequence[str]
     """
     keys = list(keys)
     aligned = align_reels(counts, keys, reels)
-    real = F.col("symbol") != F.lit(ANY_BARS)
+    real = ~class_row(aligned)
+    count = F.struct("symbol", F.array(*[F.coalesce(F.col(f"n{i}"), F.lit(0)) for i in range(1, reels + 1)]))
     per_group = aligned.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            "symbol", F.array(*[F.coalesce(F.col(f"n{i}"), F.lit(0)) for i in range(1, reels + 1)])))).alias("_m"),
+        F.map_from_entries(F.collect_list(F.when(~real | (F.col("symbol") != ANY_BARS), count))).alias("_m"),
         *[F.sum(F.when(real, F.col(f"n{i}"))).cast("bigint").alias(f"total{i}") for i in range(1, reels + 1)])
     lines = per_group.withColumn("_lines", _pay_lines(paytable)).select(
         *keys, "_m", *[f"total{i}" for i in range(1, reels + 1)], F.inline("_lines"))
@@ -174,3 +174,21 @@ def rtp_summary(report: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFr
     keys = list(keys)
     return report.groupBy(*keys).agg(F.first("total_out").alias("total_out"),
                                      F.first("cycles").alias("cycles"), F.first("rtp").alias("rtp"))
+
+
+def rtp_confidence(report: DataFrame, keys: Sequence[str] = ("dataset",), most: float = 10.0, z: float = 1.96) -> DataFrame:
+    """A confidence interval for the return to player of an exact report, from its number of spins.
+
+    ``variance`` is that of one spin's award under the sheet; with ``N`` spins the margin is ``z`` standard errors, in
+    percentage points.  A sample is ``too_small`` if the margin exceeds ``most``, or is 0: awards that never vary tell nothing.
+    """
+    award = F.col("award").cast("double")
+    square = F.col("adj_hits").cast("double") * award * award / F.col("cycles").cast("double")
+    rows = report.groupBy(*keys).agg(F.first("total1").cast("bigint").alias("spins"), F.first("rtp").alias("rtp"),
+                                     F.sum(square).alias("square"))
+    variance = F.col("square") - F.pow(F.col("rtp") / 100, F.lit(2))
+    rows = rows.withColumn("variance", F.when(variance < 1e-9, F.lit(0.0)).otherwise(variance))
+    rows = rows.withColumn("margin", 100 * z * F.sqrt(F.col("variance") / F.col("spins")))
+    return rows.select(*keys, "spins", "rtp", "variance", "margin", (F.col("rtp") - F.col("margin")).alias("low"),
+                       (F.col("rtp") + F.col("margin")).alias("high"),
+                       ((F.col("margin") > most) | (F.col("margin") == 0)).alias("too_small"))

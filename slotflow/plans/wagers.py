@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotflow.operators import audit as A
 from slotflow.operators import counts as C
 from slotflow.operators import par as P
 from slotflow.operators import spins as S
@@ -19,11 +20,11 @@ from slotflow.sources import wagers as W
 from slotflow.sources.tables import read_table, spread
 
 
-def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_lines(spark: SparkSession, data_dir: str, money: bool = False) -> DataFrame:
     use_utc(spark)
     lines = read_table(spark, data_dir, "wager_lines")
     manifest = read_table(spark, data_dir, "log_manifest")
-    return W.parse_wager_lines(W.select_wager_lines(spread(lines), manifest))
+    return W.parse_wager_lines(W.select_wager_lines(spread(lines), manifest), money=money)
 
 
 def flat_spins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +63,10 @@ def symbol_counts_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def reel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reel totals per dataset under the classic sheet formula and the exact one."""
     aligned = P.align_reels(_reel_counts(spark, data_dir))
-    named = F.col("symbol").isin(C.NAMED_SYMBOLS + [C.ANY_BARS])
+    named = F.col("symbol").isin(C.NAMED_SYMBOLS) | C.class_row(aligned)
     on_all = named & F.col("n1").isNotNull() & F.col("n2").isNotNull() & F.col("n3").isNotNull() & (
         F.col("n1") > 0) & (F.col("n2") > 0) & (F.col("n3") > 0)
-    real = F.col("symbol") != F.lit(C.ANY_BARS)
+    real = ~C.class_row(aligned)
     per_dataset = aligned.groupBy("dataset").agg(
         *[F.sum(F.when(on_all, F.col(f"n{i}"))).cast("bigint").alias(f"t{i}") for i in (1, 2, 3)],
         F.sum(F.when(real, F.col("n1"))).cast("bigint").alias("spins"))
@@ -203,3 +204,34 @@ def reel_strip_estimates(spark: SparkSession, data_dir: str, z: float = 1.959964
                            .alias("share_low"),
                            F.when(m == n, F.lit(1.0)).otherwise(F.least(centre + half, F.lit(1.0)))
                            .alias("share_high"))
+
+
+def rtp_confidence(spark: SparkSession, data_dir: str, most: float = 10.0) -> DataFrame:
+    """95% confidence interval of each dataset's exact return to player; ``most`` is the widest margin that is enough."""
+    return P.rtp_confidence(rtp_report_exact(spark, data_dir), most=most)
+
+
+def _due_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.due_credits(distinct_three_reel(spark, data_dir), read_table(spark, data_dir, "paytable"))
+
+
+def payout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits paid against credits due by the paytable, per dataset and pay line."""
+    return A.payout_audit(_due_credits(spark, data_dir))
+
+
+def disputed_spins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct spins that were paid another amount than their pay line awards."""
+    spins = _due_credits(spark, data_dir).where(F.col("credits_won") != F.col("due"))
+    return spins.drop("copies").withColumnRenamed("credits_won", "paid")
+
+
+def gaming_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money wagered, won and kept per dataset and UTC day of play."""
+    return A.gaming_revenue(parsed_lines(spark, data_dir, money=True).where(F.col("reason").isNull()))
+
+
+def reel_strip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's symbols on each reel, tested against those of all other datasets."""
+    counts = _reel_counts(spark, data_dir)
+    return A.reel_strip_outliers(counts.where(~C.class_row(counts)))

@@ -18,12 +18,14 @@ from slotflow.functions.times import parse_log_time
 
 # Declared schema of one wager record.  restrictedCurrencyTotal drifts between
 # an object and a bare number, so it is read as text; it is not used further.
-WAGER_RECORD = (
-    "struct<reels:array<struct<symbol:string>>,"
+WAGER_FIELDS = (
+    "reels:array<struct<symbol:string>>,"
     "creditsTotal:int,creditsWagered:int,creditsWon:int,"
-    "wagerOutcome:string,time:string,restrictedCurrencyTotal:string,_end:int>"
+    "wagerOutcome:string,time:string,restrictedCurrencyTotal:string,_end:int"
 )
-WAGER_ARRAY = f"array<{WAGER_RECORD}>"
+# Money is read as a variant, which keeps every digit and tells a number from a text.
+MONEY_FIELDS = "currencyWagered:variant,currencyWon:variant"
+JSON_SPACE = " \t\r\n"
 
 FLAT_SPIN_COLUMNS = ["line_id", "dataset", "file", "symbols", "credits_total",
                      "credits_wagered", "credits_won", "outcome", "ts"]
@@ -51,32 +53,39 @@ def select_wager_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return lines.select("line_id", "file", "line").join(listed, "file", "inner")
 
 
-def _parse_candidates(line: Column) -> Column:
+def _parse_candidates(line: Column, fields: str) -> Column:
     """Records parsed from a line holding one JSON object, optionally followed by one '}'.
 
     The text is read as the first element of an array whose second element is an
     end mark, so anything before, after or between objects shows.  A line ending in
     '}}' is first tried without its last character.
     """
-    text = F.trim(line)
+    text = F.trim(line, F.lit(JSON_SPACE))
     strict = {"allowSingleQuotes": "false"}
-    array = lambda x: F.from_json(F.concat(F.lit("["), x, F.lit(',{"_end":1}]')), WAGER_ARRAY, strict)
+    array = lambda x: F.from_json(F.concat(F.lit("["), x, F.lit(',{"_end":1}]')), f"array<struct<{fields}>>", strict)
     without_surplus = array(text.substr(F.lit(1), F.length(text) - 1))
     return F.coalesce(F.when(text.endswith("}}"), without_surplus), array(text))
 
 
 def _single_object(line: Column, candidates: Column) -> Column:
     alone = (F.size(candidates) == 2) & F.get(candidates, F.lit(1))["_end"].eqNullSafe(F.lit(1))
-    return F.when(F.ltrim(line).startswith("{") & alone, candidates[0])
+    return F.when(F.ltrim(line, F.lit(JSON_SPACE)).startswith("{") & alone, candidates[0])
 
 
-def parse_wager_lines(selected: DataFrame, zone: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
+def _cents(money: Column) -> Column:
+    """The ``value`` of an amount of money, rounded half up to cents; null unless it is a JSON number."""
+    value = F.try_variant_get(money, "$.value", "variant")
+    number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(number, F.round(F.try_variant_get(value, "$", "decimal(38,20)"), 2)).cast("decimal(38,2)")
+
+
+def parse_wager_lines(selected: DataFrame, zone: str = "UTC", keep: tuple[str, ...] = (), money: bool = False) -> DataFrame:
     """Parse selected wager lines; ``reason`` is null for accepted lines.
 
     Output: line_id, dataset, file, symbols, credits_total, credits_wagered,
     credits_won, outcome, ts, reason (plus the ``keep`` columns).  ``ts`` is the record time read in
     ``zone`` by the file's format; a time that does not match gives null and
-    the spin is still accepted.
+    the spin is still accepted.  With ``money``, the currency amounts follow as ``wagered`` and ``won``.
     """
     rec = F.col("_rec")
     reels = rec["reels"]
@@ -97,12 +106,14 @@ def parse_wager_lines(selected: DataFrame, zone: str = "UTC", keep: tuple[str, .
         rec["wagerOutcome"].alias("outcome"),
         parse_log_time(rec["time"], F.col("time_format"), zone).alias("ts"),
         reason.alias("reason"),
+        *([_cents(rec["currencyWagered"]).alias("wagered"), _cents(rec["currencyWon"]).alias("won")] if money else []),
     )
+    fields = f"{WAGER_FIELDS},{MONEY_FIELDS}" if money else WAGER_FIELDS
     # The parsed record is emitted through a one-row generator: filters on its
     # fields (accepted vs rejected) then stay above it instead of being pushed
     # into the scan with the JSON parse inlined once per referenced field.
     return (
-        selected.withColumn("_arr", _parse_candidates(F.col("line")))
+        selected.withColumn("_arr", _parse_candidates(F.col("line"), fields))
         .withColumn("_rec", _single_object(F.col("line"), F.col("_arr")))
         .select("line_id", "dataset", "file", *keep, F.inline(F.array(parsed)))
     )

@@ -26,6 +26,8 @@ CASES = [
     ("scaled_par_sheet", wagers.scaled_par_sheet, "scaled_par_sheet_no_run_time", WAGER_TABLES, RTP_COLUMNS),
     ("saved_counts_check", wagers.saved_counts_check, "saved_counts_check", WAGER_TABLES, None),
     ("scaled_awards", wagers.scaled_awards, "scaled_awards", WAGER_TABLES, None),
+    ("payout_audit", wagers.payout_audit, "payout_audit", WAGER_TABLES, None),
+    ("gaming_revenue", wagers.gaming_revenue, "gaming_revenue", WAGER_TABLES, None),
     ("combo_counts", spins.combo_counts, "combo_counts", WAGER_TABLES, None),
     ("combo_payouts", spins.combo_payouts, "combo_payouts", WAGER_TABLES, None),
     ("combo_wagers", spins.combo_wagers, "combo_wagers", WAGER_TABLES, None),
