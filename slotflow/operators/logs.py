@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.functions.text import null_if_empty, once, split_fields, strip_chars, strip_trailing, strip_ws
+from slotflow.functions.times import SERVER_FORMAT, parse_log_time, parse_offset_time
 
 EMBEDDED_REELS = "struct<reels:array<struct<symbol:string,yoffset:int>>>"
 SYSLOG_COLUMNS = ["generated_at", "received_at", "source_id", "source_name", "source_ip",
@@ -43,10 +44,10 @@ def embedded_payload(message: Column) -> Column:
     return F.when((colon > 0) & (end > 0), rest.substr(F.lit(1), end - 1))
 
 
-def embedded_reels(lines: DataFrame, min_length: int = 53, marker: str = "reels") -> DataFrame:
+def embedded_reels(lines: DataFrame, min_length: int = 53, marker: str = "reels", keep: Sequence[str] = ()) -> DataFrame:
     """Reels JSON embedded in messages containing ``marker`` and longer than ``min_length``.
 
-    The cheap filters run on the raw message before any parsing.
+    The cheap filters run on the raw message before any parsing.  The columns ``keep`` follow the result.
     """
     msgs = tab_message(lines).where(F.col("message").contains(marker) & (F.length("message") > min_length))
     payload = embedded_payload(F.col("message"))
@@ -55,7 +56,7 @@ def embedded_reels(lines: DataFrame, min_length: int = 53, marker: str = "reels"
     one = payload.startswith("{") & F.try_variant_get(strict, "$[1]", "variant").isNull()
     valid = strict.isNotNull() & one
     return msgs.select("line_id", "file", F.length("message").cast("int").alias("message_length"),
-                       F.when(valid, payload).alias("payload"), F.when(valid, parsed["reels"]).alias("reels"))
+                       F.when(valid, payload).alias("payload"), F.when(valid, parsed["reels"]).alias("reels"), *keep)
 
 
 def position_symbol_counts(rows: DataFrame, column: str = "reels") -> DataFrame:
@@ -167,3 +168,21 @@ def reel_event_documents(events: DataFrame, app: str = "reel-feed", at: Column |
 def one_per_event(events: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
     """Drop repeated deliveries (identical rows sharing an event id)."""
     return events.dropDuplicates(list(key))
+
+
+def syslog_messages(lines: DataFrame) -> DataFrame:
+    """Messages of hosted-syslog lines: record_id, ts, host, message."""
+    return syslog_rows(lines).select(F.col("line_id").alias("record_id"), parse_offset_time("generated_at").alias("ts"),
+                                     F.col("source_name").alias("host"), "message")
+
+
+def server_messages(lines: DataFrame) -> DataFrame:
+    """Messages of game-server lines, whose host is the folder that holds the log: record_id, ts, host, message."""
+    time = F.split_part("line", F.lit("\t"), F.lit(1))
+    return tab_message(lines).select(F.col("line_id").alias("record_id"), parse_log_time(time, F.lit(SERVER_FORMAT)).alias("ts"),
+                                     F.get(F.slice(F.split("file", "/"), -2, 1), 0).alias("host"), "message")
+
+
+def event_messages(events: DataFrame) -> DataFrame:
+    """Messages of application events: record_id, ts, host, message."""
+    return events.select(F.col("event_id").alias("record_id"), "ts", "host", "message")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotflow.functions.times import parse_log_time
+
 
 def union_tagged(frames: Mapping[str, DataFrame], tag: str = "tag") -> DataFrame:
     """N-way union keeping duplicates, each row marked with its input's name."""
@@ -31,9 +33,9 @@ def conform_to_mapping(df: DataFrame, mapping: Mapping[str, Mapping[str, object]
     """Type the fields of an index mapping and list, per row, the fields that could not be typed.
 
     ``mapping`` maps a field to ``{"type": "string" | "date" | "long" | "double" | "boolean",
-    "format": [patterns...], "source": column}``.  Dates accept any of the
+    "format": [patterns...], "source": column, "required": bool}``.  Dates accept any of the
     given patterns (ISO-8601 when none).  ``errors`` names, in field order,
-    the fields whose source value is present but could not be typed.
+    the fields whose source value is present but could not be typed, and required fields without a value.
     """
     typed = []
     failed = []
@@ -45,14 +47,15 @@ def conform_to_mapping(df: DataFrame, mapping: Mapping[str, Mapping[str, object]
             if isinstance(formats, str):
                 formats = [formats]
             raw = src.cast("string")
-            tries = [F.try_to_timestamp(raw, F.lit(f)) for f in formats] or [raw.try_cast("timestamp")]
+            tries = [parse_log_time(raw, F.lit(f)) for f in formats] or [raw.try_cast("timestamp")]
             value = src if dict(df.dtypes).get(str(spec.get("source", name))) == "timestamp" else F.coalesce(*tries)
         elif kind == "string":
             value = src.cast("string")
         else:
             value = src.try_cast(kind)
         typed.append(value.alias(name))
-        failed.append(F.when(src.isNotNull() & value.isNull(), F.lit(name)))
+        expected = F.lit(True) if spec.get("required") else src.isNotNull()
+        failed.append(F.when(expected & value.isNull(), F.lit(name)))
     others = [c for c in df.columns if c not in mapping]
     return df.select(*others, *typed, F.array_compact(F.array(*failed)).alias("errors"))
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotflow.functions.times import SERVER_FORMAT
 from slotflow.operators import logs as LG
+from slotflow.operators.relational import conform_to_mapping, filter_matches, union_tagged
+from slotflow.plans.wagers import flat_spins
 from slotflow.session import use_utc
 from slotflow.sources.tables import read_table, spread
 
@@ -104,3 +107,44 @@ def page_fields(spark: SparkSession, data_dir: str, url_regex: str = r"^https?:/
     """Title, body text, body HTML and navigation link texts of crawled pages."""
     from slotflow.operators.pages import extract_page_fields
     return extract_page_fields(spread(read_table(spark, data_dir, "web_pages")), url_regex)
+
+
+def log_search(spark: SparkSession, data_dir: str, pattern: str = ".*(reels|credits).*") -> DataFrame:
+    """Every message of syslog, application and game-server logs that ``pattern`` matches as a whole, with time and host.
+
+    Each source is filtered before its times are read.  An event that was delivered twice is listed once.
+    """
+    use_utc(spark)
+    found = {
+        "syslog": LG.syslog_messages(read_table(spark, data_dir, "syslog_lines")),
+        "app": LG.event_messages(_events(spark, data_dir)),
+        "server": LG.server_messages(_server(spark, data_dir).where(LG.path_contains("/gw.os.log"))),
+    }
+    found = {source: filter_matches(messages, "message", pattern) for source, messages in found.items()}
+    found["app"] = found["app"].dropDuplicates(["record_id"])
+    return union_tagged(found, "source").select("source", "record_id", "ts", "host", "message")
+
+
+# Field types of the index of reel results.
+BARS_MAPPING = {
+    "dt": {"type": "date", "format": [SERVER_FORMAT], "required": True},
+    **{f"reel{i}": {"type": "string"} for i in range(5)},
+    "application_name": {"type": "string"},
+}
+
+
+def reel_result_documents(spark: SparkSession, data_dir: str, application_name: str = "slot-engine") -> DataFrame:
+    """Reel results of wager logs, game-server logs and the reel feed, typed for one index, with typing errors listed."""
+    use_utc(spark)
+    app = F.lit(application_name).alias("application_name")
+    reels = lambda symbols: [F.get(symbols, i).alias(f"reel{i}") for i in range(5)]
+    wagers = flat_spins(spark, data_dir).select(F.col("line_id").alias("record_id"), F.col("ts").alias("dt"), *reels(F.col("symbols")), app)
+    embedded = LG.embedded_reels(_server(spark, data_dir).where(LG.path_contains("/gw.os.log")), keep=("line",))
+    server = embedded.where(F.col("reels").isNotNull()).select(
+        F.col("line_id").alias("record_id"), F.split_part("line", F.lit("\t"), F.lit(1)).alias("dt"), *reels(F.col("reels.symbol")), app)
+    feed = LG.one_per_event(_events(spark, data_dir).where(F.col("app") == "reel-feed"))
+    feed = feed.withColumn("results", LG.numbered_results(F.col("message"))).select(
+        F.col("event_id").alias("record_id"), F.col("ts").alias("dt"),
+        *[F.try_element_at("results", F.lit(f"results{i + 1}")).alias(f"reel{i}") for i in range(5)], F.col("app").alias("application_name"))
+    typed = {source: conform_to_mapping(rows, BARS_MAPPING) for source, rows in (("wager", wagers), ("server", server), ("feed", feed))}
+    return union_tagged(typed, "source").select("source", "record_id", *BARS_MAPPING, "errors")

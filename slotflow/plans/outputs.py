@@ -31,6 +31,7 @@ class Output:
     index: str | None = None
     key: tuple[str, ...] = ()       # columns that identify a document
     index_suffix: str | None = None  # column whose value ends the index name
+    documents: bool = False         # the rows are documents already
 
 
 OUTPUTS = {
@@ -45,6 +46,9 @@ OUTPUTS = {
     "combo_wagers": Output(spins.combo_wagers, json=True, index="combo-wagers",
                            key=("dataset", "symbols", "credits_wagered")),
     "combo_counts_no_blank": Output(spins.combo_counts_no_blank, text=True),
+    "disputed_spins": Output(wagers.disputed_spins, json=True),
+    "reel_result_documents": Output(log_jobs.reel_result_documents, index="bars", key=("source", "record_id")),
+    "spin_documents": Output(spins.spin_documents, documents=True),
     "rtp_all_datasets": Output(wagers.rtp_all_datasets, index="rtp-sample-par-", key=("dataset", "code"),
                                index_suffix="dataset"),
 }
@@ -70,11 +74,11 @@ def write_outputs(spark: SparkSession, data_dir: str, out_dir: str, names: Itera
             write_delimited(rows, folder(name, "text"), partition_by=output.folders)
         if output.json:
             write_json(rows, folder(name, "json"))
-        if output.index:
+        if output.index or output.documents:
             index = F.lit(output.index)
             if output.index_suffix:
                 index = F.concat(index, F.col(output.index_suffix))
-            documents = rows_as_documents(rows, index, list(output.key), rows.columns)
+            documents = rows if output.documents else rows_as_documents(rows, index, list(output.key), rows.columns)
             path = folder(name, "documents")
             write_json(documents.select("index", "doc_id", "body"), path)
             if sender_factory is not None:

@@ -40,7 +40,7 @@ def test_outputs_hold_all_rows(spark, small, name):
     rows = output.job(spark, small)
     expected = rows.count()
     assert expected > 0
-    forms = {"text": output.text, "json": output.json, "documents": output.index is not None}
+    forms = {"text": output.text, "json": output.json, "documents": output.index is not None or output.documents}
     assert set(written) == {f"{name}/{form}" for form, used in forms.items() if used}
     if output.text:
         assert spark.read.text(written[f"{name}/text"]).count() == expected
@@ -57,6 +57,14 @@ def test_outputs_hold_all_rows(spark, small, name):
         assert all(set(json.loads(line)) == set(rows.columns) for line in lines[1::2])
 
 
+def test_documents_are_shipped_as_they_are(spark, small):
+    sent = tempfile.mkdtemp(prefix="index-")
+    write_outputs(spark, small, tempfile.mkdtemp(prefix="outputs-"), ["spin_documents"], lambda: FolderSender(sent))
+    lines = [line for f in os.listdir(sent) for line in open(os.path.join(sent, f)).read().splitlines()]
+    got = {(a["_index"], a["_id"], body) for a, body in zip((json.loads(line)["index"] for line in lines[::2]), lines[1::2])}
+    assert got == {tuple(r) for r in OUTPUTS["spin_documents"].job(spark, small).collect()}
+
+
 def test_missing_index_and_existing_folder_stop_the_run(spark, small):
     out = tempfile.mkdtemp(prefix="outputs-")
     with pytest.raises(Exception, match="does not exist"):

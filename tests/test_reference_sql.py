@@ -65,6 +65,8 @@ CASES = [
     ("marked_payloads", log_jobs.marked_payloads, "marked_payloads", ["server_lines"], None),
     ("server_log_routes", log_jobs.server_log_routes, "server_log_routes", ["server_lines"], None),
     ("syslog_rows", log_jobs.syslog_rows, "syslog_rows", ["syslog_lines"], None),
+    ("log_search", log_jobs.log_search, "log_search", ["syslog_lines", "app_events", "server_lines"], None),
+    ("reel_result_documents", log_jobs.reel_result_documents, "reel_result_documents", WAGER_TABLES + ["server_lines", "app_events"], None),
     ("kv_message_fields", log_jobs.kv_message_fields, "kv_message_fields", ["app_events"], None),
 ]
 
