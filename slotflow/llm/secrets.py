@@ -27,7 +27,8 @@ BASE_KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 CHECKED = re.compile(rb"(?:gh[pousr]|npm)_([0-9A-Za-z]{30})([0-9A-Za-z]{6})(?![0-9A-Za-z])")
-WEB_TOKEN = re.compile(rb"(eyJ[A-Za-z0-9_-]+)\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+WEB_TOKEN_RUN = re.compile(rb"[A-Za-z0-9_-]+")
+WEB_TOKEN = re.compile(rb"(eyJ[A-Za-z0-9_-]++)\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 PRIVATE_KEY = re.compile(rb"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z0-9]+ )*PRIVATE KEY-----)?")
 
 # Keywords in lower case, with the kind whose pattern starts there.
@@ -63,7 +64,7 @@ def checksum_holds(body: bytes, check: bytes) -> bool:
 def _header_parses(header: bytes) -> bool:
     try:
         return "alg" in json.loads(base64.urlsafe_b64decode(header + b"=" * (-len(header) % 4)))
-    except (ValueError, TypeError, binascii.Error):
+    except (ValueError, TypeError, RecursionError, binascii.Error):
         return False
 
 
@@ -90,6 +91,8 @@ def search(raw: bytes) -> Found:
             free[kind] = match.end()  # a match that fails its test still takes its characters
             if holds(match):
                 found.append((kind, start, match.end(), kind in BASE_KINDS))
+        elif kind == "jwt":
+            free[kind] = WEB_TOKEN_RUN.match(raw, start).end()  # no later start in this run does better
     flat = raw.translate(_HEX)
     start = flat.find(_HEX_RUN)
     while start >= 0:
