@@ -23,7 +23,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(rb"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(rb"[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
+_IP = re.compile(rb"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(rb"[0-9](?:[\x20-]?[0-9]){15,}")
 _PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGITS = bytes(set(range(256)) - set(b"0123456789"))
@@ -94,7 +94,8 @@ _TABLE = _one_to_one()
 _WORDS = {word: str(digit) for digit, words in enumerate(SPELLED) for word in words.split()}
 _SIGNS = {"dot": ".", "punto": ".", "point": ".", "punkt": ".", "plus": "+"}
 _TOKEN = "|".join(sorted([*_WORDS, *_SIGNS], key=len, reverse=True))
-_OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
+# Blanks before a bracket are taken from their first one only, so long runs are read once.
+_OPEN, _CLOSE = r"(?:(?<!\s)\s++)?[\[({<]\s*", r"\s*[\])}>]\s*"
 _DISGUISES = re.compile(
     rf"(?P<hidden>[{INVISIBLE}]+)"
     rf"|(?P<at>{_OPEN}(?:at|@|arroba){_CLOSE})|(?P<dot>{_OPEN}(?:dot|punto|point|punkt|\.){_CLOSE})"

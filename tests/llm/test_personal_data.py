@@ -2,6 +2,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -78,3 +79,16 @@ def test_clean_texts_stay_clean():
 
 def test_empty_table(spark):
     assert pd_.personal_spans(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_very_long_runs_take_little_time():
+    start = time.process_time()
+    for text in ("7" * 1_000_000, "a\u00a0b" + " " * 1_000_000 + "( at", "1." * 300_000, "+1" + " " * 500_000, "\u00a0" + "( " * 300_000):
+        assert pd_.search_all(text.encode()) == [] or text.startswith("1.")
+    assert time.process_time() - start < 30
+
+
+def test_brackets_right_after_each_other():
+    # This address is made up.
+    spans = pd_.search_all("jane [at] example [dot] org, x (at)  (dot) y".encode())
+    assert ("email", 0, 27, False) in spans
