@@ -118,8 +118,9 @@ def _pack(tokenizer: str, window: int, quantum: int):
         length = np.diff(np.append(starts, sizes.sum()))
         turn = np.searchsorted(place, starts, side="right") - 1
         doc = np.searchsorted(doc_at, starts, side="right") - 1
-        ids = memoryview(b"".join(parts))
-        pieces = pa.chunked_array([[ids[4 * a:4 * (a + n)] for a, n in zip(starts.tolist(), length.tolist())]], pa.binary())
+        # The pieces lie end to end, so they share one buffer.
+        ends = pa.py_buffer((4 * np.append(starts, sizes.sum())).astype(np.int32))
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(b"".join(parts))])
         part = docs.column("part")[0].as_py()
         number = lambda column: pa.array(column, pa.int64())
         return pa.table({
@@ -132,7 +133,7 @@ def _pack(tokenizer: str, window: int, quantum: int):
 
 
 def pack(documents: DataFrame, tokenizer: str, window: int = 1024, quantum: int = 128,
-         weights: dict[str, float] | None = None, part_bytes: int = 8 << 20) -> DataFrame:
+         weights: dict[str, float] | None = None, part_bytes: int = 2 << 20) -> DataFrame:
     """Pack every token of ``documents`` (``doc_id``, ``text``, ``source``) into windows.
 
     ``tokenizer`` is the path of a byte-level BPE rank file that all executors can read.  A document is its ids
