@@ -53,11 +53,13 @@ def winning_combos(spins: DataFrame, outcome: str = "WIN") -> DataFrame:
 def combo_value_pairs(spins: DataFrame, a: str = "credits_total", b: str = "credits_wagered") -> DataFrame:
     """Every distinct ``a`` paired with every distinct ``b`` within a combination.
 
-    Both sets of distinct values come from one aggregation, so the spins are
-    read once.
+    One pass finds the distinct values of both columns.  The values of ``b`` must be few, as wagers are: they
+    are collected per combination and set beside each ``a``, of which there can be any number.
     """
-    sets = spins.groupBy(*COMBO).agg(F.collect_set(F.struct(a)).alias("_a"), F.collect_set(F.struct(b)).alias("_b"))
-    return sets.select(*COMBO, "_b", F.inline("_a")).select(*COMBO, a, F.inline("_b"))
+    side = lambda name: F.struct(F.lit(name).alias("_side"), *[(F.col(c) if c == name else F.lit(None)).alias(c) for c in (a, b)])
+    values = spins.select(*COMBO, F.inline(F.array(side(a), side(b)))).distinct()
+    few = values.where(F.col("_side") == b).groupBy(*COMBO).agg(F.collect_list(F.struct(b)).alias("_b"))
+    return values.where(F.col("_side") == a).select(*COMBO, a).join(few, COMBO).select(*COMBO, a, F.inline("_b"))
 
 
 def combo_values(spins: DataFrame, fields=("credits_total", "credits_wagered", "credits_won", "ts")) -> DataFrame:

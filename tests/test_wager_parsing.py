@@ -10,11 +10,9 @@ from slotflow.operators import spins as S
 from slotflow.sources import wagers as W
 
 # Invented wager records for the tests, in the game server's log format.
-GOOD = ('{"reels":[{"symbol":"Single bar","yoffset":-310},{"symbol":"Triple bars","yoffset":-45},'
-        '{"symbol":"Blank","yoffset":-770}],"creditsTotal":4821,"creditsWagered":1,"creditsWon":0,'
-        '"denom":{"value":0.50},"currencyTotal":{"value":2410.50},"currencyWagered":{"value":0.50},'
-        '"currencyWon":{"value":0.00},"restrictedCurrencyTotal":null,"wagerOutcome":"LOSE",'
-        '"time":"01/23/2014 17:42"}')
+GOOD = ('{"time":"03/28/2014 06:15","wagerOutcome":"WIN","creditsTotal":730,"creditsWagered":3,"creditsWon":12,'
+        '"reels":[{"yoffset":20,"symbol":"Cherry"},{"yoffset":-5,"symbol":"Seven"},{"yoffset":-60,"symbol":"Double bars"}],'
+        '"currencyWagered":{"value":0.75},"currencyWon":{"value":3.00},"restrictedCurrencyTotal":null}')
 
 
 def _parse(spark, lines, fmt="MM/dd/yyyy HH:mm", skip="false"):
@@ -30,17 +28,17 @@ def test_surplus_brace_and_drifting_field_are_accepted(spark):
     nested = GOOD.replace('"restrictedCurrencyTotal":null', '"restrictedCurrencyTotal":{"value":3.0}')
     got = _parse(spark, [GOOD, GOOD + "}", bare, nested + "}"])
     assert all(r["reason"] is None for r in got.values())
-    assert got[1]["symbols"] == ["Single bar", "Triple bars", "Blank"]
-    assert got[0]["ts"] == dt.datetime(2014, 1, 23, 17, 42)
+    assert got[1]["symbols"] == ["Cherry", "Seven", "Double bars"]
+    assert got[0]["ts"] == dt.datetime(2014, 3, 28, 6, 15)
 
 
 def test_rejects_name_the_failed_check(spark):
     lines = [
         "", "INFO  [pool-1-thread-1] flush ok 12", GOOD[:80], GOOD + "}}", GOOD + " trailing",
-        GOOD.replace('"reels":[', '"reels":[],"x":['), GOOD.replace('"symbol":"Blank"', '"symbol":null'),
-        GOOD.replace('"creditsTotal":4821', '"creditsTotal":9.5'),
-        GOOD.replace('"creditsWon":0', '"creditsWon":"n/a"'),
-        GOOD.replace('"creditsWagered":1,', ''),
+        GOOD.replace('"reels":[', '"reels":[],"x":['), GOOD.replace('"symbol":"Double bars"', '"symbol":null'),
+        GOOD.replace('"creditsTotal":730', '"creditsTotal":9.5'),
+        GOOD.replace('"creditsWon":12', '"creditsWon":"n/a"'),
+        GOOD.replace('"creditsWagered":3,', ''),
     ]
     got = _parse(spark, lines)
     reasons = [got[i]["reason"] for i in range(len(lines))]
@@ -53,15 +51,15 @@ def test_rejects_name_the_failed_check(spark):
 
 def test_time_must_match_the_whole_format(spark):
     def with_time(t):
-        return GOOD.replace("01/23/2014 17:42", t)
-    got = _parse(spark, [with_time("1/6/2014 2:20"), with_time("01/23/2014 17:42:33.123"),
-                         with_time("13/45/2014 10:10"), GOOD.replace('"time":"01/23/2014 17:42"', '"time":null'),
+        return GOOD.replace("03/28/2014 06:15", t)
+    got = _parse(spark, [with_time("1/6/2014 2:20"), with_time("03/28/2014 06:15:33.123"),
+                         with_time("13/45/2014 10:10"), GOOD.replace('"time":"03/28/2014 06:15"', '"time":null'),
                          with_time("2/29/2013 1:00")])
     assert got[0]["ts"] == dt.datetime(2014, 1, 6, 2, 20)
     assert all(got[i]["ts"] is None for i in (1, 2, 3, 4))
     assert all(got[i]["reason"] is None for i in range(5))
-    millis = _parse(spark, [with_time("01/23/2014 17:42:33.123"), GOOD], fmt="MM/dd/yyyy HH:mm:ss.SSS")
-    assert millis[0]["ts"] == dt.datetime(2014, 1, 23, 17, 42, 33, 123000)
+    millis = _parse(spark, [with_time("03/28/2014 06:15:33.123"), GOOD], fmt="MM/dd/yyyy HH:mm:ss.SSS")
+    assert millis[0]["ts"] == dt.datetime(2014, 3, 28, 6, 15, 33, 123000)
     assert millis[1]["ts"] is None
 
 
@@ -72,10 +70,10 @@ def test_skipped_and_unlisted_files_are_not_read(spark):
 
 
 def test_five_reels_and_unknown_symbols_are_kept(spark):
-    five = GOOD.replace('{"symbol":"Blank","yoffset":-770}',
-                        '{"symbol":"Blank","yoffset":-770},{"symbol":"Wild","yoffset":0},{"symbol":"Seven","yoffset":1}')
+    five = GOOD.replace('{"yoffset":-60,"symbol":"Double bars"}',
+                        '{"yoffset":-60,"symbol":"Double bars"},{"symbol":"Wild","yoffset":0},{"symbol":"Seven","yoffset":1}')
     got = _parse(spark, [five])
-    assert got[0]["symbols"] == ["Single bar", "Triple bars", "Blank", "Wild", "Seven"]
+    assert got[0]["symbols"] == ["Cherry", "Seven", "Double bars", "Wild", "Seven"]
 
 
 def test_distinct_ignores_offsets_and_counts_copies(spark):
