@@ -120,7 +120,8 @@ def ordered_messages(messages: DataFrame) -> DataFrame:
     role = F.when(initial.isin("s", "u", "a"), initial).otherwise("o")
     rows = messages.select("conv_id", F.col("turn").cast("bigint").alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
                            F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("*", F.row_number().over(order).alias("place"), F.lag("turn").over(order).alias("turn_before"),
+    # Dealt out before the windows, the texts are moved once for all uses of the result.
+    rows = rows.repartition("conv_id").select("*", F.row_number().over(order).alias("place"), F.lag("turn").over(order).alias("turn_before"),
                        F.lag(role).over(order).alias("role_before"))
     fault = (F.when(last == "", "blank").when(F.row_number().over(copies) > 1, "duplicate")
              .when(~last.isin(".", "!", "?"), "truncated"))
