@@ -157,7 +157,8 @@ def repaired_messages(ordered: DataFrame, found: DataFrame) -> DataFrame:
     # Each message takes the insertions before it; those at the end stand alone.
     steps = found.select("conv_id", F.posexplode(F.regexp_extract_all("plan", F.lit("([ua]*[DKUA]|[ua]+$)"))).alias("before", "edits"))
     steps = steps.select("conv_id", (F.col("before") + 1).alias("place"), "edits").where("edits <> 'D'")
-    rows = steps.join(ordered.select("conv_id", "place", "turn", "role", "text"), ["conv_id", "place"], "left")
+    texts = ordered.select(F.col("conv_id").alias("_conv"), F.col("place").alias("_place"), "turn", "role", "text")
+    rows = steps.join(texts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("place") == F.col("_place")), "left")
     rows = rows.select("*", F.posexplode(F.split("edits", "")).alias("part", "edit")).where("edit not in ('D', '')")
     own = F.col("edit").isin("K", "U", "A")
     role = F.when(F.col("edit") == "K", F.col("role")).when(F.lower("edit") == "u", "user").otherwise("assistant")

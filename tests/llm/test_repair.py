@@ -102,5 +102,5 @@ def test_diagnosis_and_repaired_messages(spark):
 
 def test_null_conversations_and_an_empty_table(spark):
     found, messages = repaired(spark, {None: TALKS[4]})
-    assert found[None].audit == "KI"
+    assert found[None].audit == "KI" and [m.text for m in messages] == ["Alone?", ""]
     assert repaired(spark, {}) == ({}, [])
