@@ -186,3 +186,41 @@ def server_messages(lines: DataFrame) -> DataFrame:
 def event_messages(events: DataFrame) -> DataFrame:
     """Messages of application events: record_id, ts, host, message."""
     return events.select(F.col("event_id").alias("record_id"), "ts", "host", "message")
+
+
+def stack_frames(trace: Column) -> Column:
+    """The lines of a stack trace that name a place in the code ('at ...'), in order, without their indent; empty without any."""
+    lines = F.transform(F.split(trace, "\n", -1), lambda line: F.ltrim(line, F.lit(" \t")))
+    frames = F.transform(F.filter(lines, lambda line: line.startswith("at ")), lambda line: F.regexp_replace(line, r"\r\z", ""))
+    return F.coalesce(frames, F.array().cast("array<string>"))
+
+
+def error_groups(events: DataFrame) -> DataFrame:
+    """Distinct errors by application, exception class and stack frames, with how often, where and when each arose.
+
+    Takes events with an exception class or a stack trace, each ``event_id`` once.  Traces are long and few differ, so events
+    move with a digest of what tells errors apart, and each task sends the frames of an error once.
+    """
+    error = ["app", "exception_class", "frames"]
+    found = (events.where(F.col("exception_class").isNotNull() | F.col("stack_trace").isNotNull())
+             .withColumn("frames", stack_frames(F.col("stack_trace"))))
+    found = found.withColumn("error", F.sha2(F.to_json(F.struct(*error)), 256))
+    counts = one_per_event(found.select("event_id", "error", "host", "ts")).groupBy("error").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("host").alias("hosts"), F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"), F.min(F.struct("ts", "event_id"))["event_id"].alias("example_id"))
+    names = found.groupBy("error").agg(*[F.first(c).alias(c) for c in error])
+    return counts.join(names, "error").select(*error, "events", "hosts", "first_ts", "last_ts", "example_id")
+
+
+def message_patterns(messages: DataFrame, keys: Sequence[str] = ("source",)) -> DataFrame:
+    """Messages with every run of digits replaced by '<n>', and the records, hosts and times of each such pattern.
+
+    ``messages`` has ``ts``, ``host`` and ``message``; null messages are left out.  Records are first counted for each host, so
+    a pattern that most messages follow reaches its task as one row for each host.
+    """
+    pattern = F.regexp_replace("message", "[0-9]+", "<n>").alias("pattern")
+    per_host = (messages.where(F.col("message").isNotNull()).select(*keys, pattern, "host", "ts").groupBy(*keys, "pattern", "host")
+                .agg(F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    return per_host.groupBy(*keys, "pattern").agg(
+        F.sum("records").alias("records"), F.count("host").alias("hosts"), F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"))

@@ -109,18 +109,22 @@ def page_fields(spark: SparkSession, data_dir: str, url_regex: str = r"^https?:/
     return extract_page_fields(spread(read_table(spark, data_dir, "web_pages")), url_regex)
 
 
-def log_search(spark: SparkSession, data_dir: str, pattern: str = ".*(reels|credits).*") -> DataFrame:
-    """Every message of syslog, application and game-server logs that ``pattern`` matches as a whole, with time and host.
-
-    Each source is filtered before its times are read.  An event that was delivered twice is listed once.
-    """
+def _messages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Messages of syslog, application and game-server logs: record_id, ts, host, message."""
     use_utc(spark)
-    found = {
+    return {
         "syslog": LG.syslog_messages(read_table(spark, data_dir, "syslog_lines")),
         "app": LG.event_messages(_events(spark, data_dir)),
         "server": LG.server_messages(_server(spark, data_dir).where(LG.path_contains("/gw.os.log"))),
     }
-    found = {source: filter_matches(messages, "message", pattern) for source, messages in found.items()}
+
+
+def log_search(spark: SparkSession, data_dir: str, pattern: str = ".*(reels|credits).*") -> DataFrame:
+    """Every message of syslog, application and game-server logs that ``pattern`` matches as a whole, with time and host.
+
+    Each source is filtered before its times are read.  An event that was delivered twice is listed once.
+    """
+    found = {source: filter_matches(messages, "message", pattern) for source, messages in _messages(spark, data_dir).items()}
     found["app"] = found["app"].dropDuplicates(["record_id"])
     return union_tagged(found, "source").select("source", "record_id", "ts", "host", "message")
 
@@ -148,3 +152,15 @@ def reel_result_documents(spark: SparkSession, data_dir: str, application_name:
         *[F.try_element_at("results", F.lit(f"results{i + 1}")).alias(f"reel{i}") for i in range(5)], F.col("app").alias("application_name"))
     typed = {source: conform_to_mapping(rows, BARS_MAPPING) for source, rows in (("wager", wagers), ("server", server), ("feed", feed))}
     return union_tagged(typed, "source").select("source", "record_id", *BARS_MAPPING, "errors")
+
+
+def error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All logged exceptions, reduced to distinct errors by where in the code they arose."""
+    return LG.error_groups(_events(spark, data_dir))
+
+
+def message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patterns that syslog, application and game-server messages follow once their numbers are left out."""
+    found = _messages(spark, data_dir)
+    found["app"] = found["app"].dropDuplicates(["record_id"])
+    return LG.message_patterns(union_tagged(found, "source"))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
 
 Each file is one complete query over views named like the input tables.
-``{flat_spins}`` and ``{distinct_three_reel}`` expand to shared subqueries, ``{par_from_counts}``
+``{flat_spins}``, ``{distinct_three_reel}`` and ``{log_messages}`` expand to shared subqueries, ``{par_from_counts}``
 and ``{par_exact_...}`` to the PAR-sheet steps over a ``counts`` CTE; a query that defines
 ``paytable_scaled`` prices its sheet with it.
 """
@@ -21,6 +21,8 @@ def load(name: str) -> str:
     text = _raw(name)
     if "{similar_items}" in text:
         text = text.replace("{similar_items}", _raw("similar_items"))
+    if "{log_messages}" in text:
+        text = text.replace("{log_messages}", _raw("log_messages"))
     if "{distinct_three_reel}" in text:
         text = text.replace("{distinct_three_reel}", _raw("distinct_three_reel_spins"))
     if "{flat_spins}" in text:

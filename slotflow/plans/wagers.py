@@ -235,3 +235,15 @@ def reel_strip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's symbols on each reel, tested against those of all other datasets."""
     counts = _reel_counts(spark, data_dir)
     return A.reel_strip_outliers(counts.where(~C.class_row(counts)))
+
+
+def reel_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each dataset's reels stop independently of each other, tested for each pair of reels."""
+    return A.reel_dependence(distinct_three_reel(spark, data_dir))
+
+
+def reel_strip_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC day on which each dataset's reels most likely began to show another symbol mix."""
+    spins = distinct_three_reel(spark, data_dir).where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
+    counts = C.reel_symbol_counts(spins, ["dataset", "day"])
+    return A.reel_strip_changes(counts.where(~C.class_row(counts)))

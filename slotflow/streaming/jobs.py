@@ -149,3 +149,19 @@ def combo_count_stream(lines: DataFrame, manifest: DataFrame, out_dir: str, chec
     counts = spins.groupBy("dataset", "symbols").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, lambda b, i: BatchStore(out_dir).write(b, i), checkpoint, "combo_counts", "update",
                   available_now)
+
+
+def error_incident_stream(events: DataFrame, out_dir: str, checkpoint: str, gap: str = "2 hours",
+                          available_now: bool = True) -> StreamingQuery:
+    """Errors of each application grouped into incidents, rewritten as a snapshot each batch.
+
+    An error joins an incident if it lies at most ``gap`` from one of its errors.  There is no watermark: a late error
+    counts like others and may join two incidents.  State holds the ids of errors and one entry per incident.
+    """
+    errors = events.where(LG.level_rank(F.col("level")) >= LG.LEVELS.index("ERROR") + 1).dropDuplicates(["event_id"])
+    incidents = errors.groupBy("app", F.session_window("ts", gap)).agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("errors"),
+        F.size(F.collect_set("host")).cast("bigint").alias("hosts"),
+        F.array_sort(F.collect_set("exception_class")).alias("exception_classes")).drop("session_window")
+    return _start(incidents, lambda b, i: BatchStore(out_dir).write(b, i), checkpoint, "error_incidents", "complete",
+                  available_now)

@@ -1,6 +1,7 @@
 """Payout, revenue and reel checks against plain counting over small cases."""
 
 import json
+import math
 import random
 from decimal import Decimal
 from itertools import product
@@ -115,3 +116,61 @@ def test_white_space_around_a_record(spark):
     lines = [line + "\r", line + "}\r", "\t" + line + "}\t", " \r\n" + line, line + "}}\r", "\t"]
     reasons = {r.line_id: r.reason for r in parsed(spark, lines).collect()}
     assert [reasons[k] is None for k in range(6)] == [True, True, True, True, False, False]
+
+
+def reel_rows(rng, n, days=6):
+    """Spins of two datasets: in 'new' the first reel changes on day 4, in 'old' nothing changes."""
+    rows = []
+    for k in range(n):
+        day = k % days + 1
+        first = rng.choice(["Seven", "Blank", None, "Wild"] if k % 2 and day >= 4 else ["Blank", "Blank", "Cherry"])
+        second = rng.choice(["Blank", "Seven", "Cherry"])
+        rows.append(("new" if k % 2 else "old", [first, second, "Blank" if first == "Blank" else second], day))
+    return rows
+
+
+def test_dependence_equals_the_full_table(spark):
+    rows = reel_rows(random.Random(8), 400) + [("one", ["Blank"] * 3, 1)]
+    found = {(r.dataset, r.reel_a, r.reel_b): r for r in audit.reel_dependence(
+        spark.createDataFrame(rows, "dataset string, symbols array<string>, day int")).collect()}
+    assert len(found) == 9
+    for (dataset, a, b), row in found.items():
+        pairs = [(s[a - 1], s[b - 1]) for d, s, _ in rows if d == dataset]
+        left, right = ({p[k] for p in pairs} for k in (0, 1))
+        df, chi2 = (len(left) - 1) * (len(right) - 1), 0
+        for x, y in product(left, right):
+            expected = sum(p[0] == x for p in pairs) * sum(p[1] == y for p in pairs) / len(pairs)
+            chi2 += (pairs.count((x, y)) - expected) ** 2 / expected
+        assert (row.spins, row.df) == (len(pairs), df)
+        if df:
+            tail = chi_square_tail(chi2, df)
+            assert abs(row.chi2 - chi2) < 1e-6 and abs(row.p_value - (tail if tail >= 1e-9 else 0)) < 1e-9
+        else:
+            assert row.chi2 is None and row.p_value is None
+
+
+def test_strip_changes_equal_a_test_of_every_day(spark):
+    rows = reel_rows(random.Random(9), 600) + [("one day", ["Blank", "Seven", "Blank"], 1), ("one day", ["Seven"] * 3, 1),
+                                               ("same", ["Blank"] * 3, 1), ("same", ["Blank"] * 3, 2)]
+    rows += [("tied", [s] * 3, day) for day in (1, 2, 3) for s in ("Blank", "Seven")]
+    spins = spark.createDataFrame(rows, "dataset string, symbols array<string>, day int")
+    per_day = counts.reel_symbol_counts(spins, ["dataset", "day"])
+    found = {(r.dataset, r.reel): tuple(r)[2:] for r in audit.reel_strip_changes(per_day.where("not of_class")).collect()}
+    want = {}
+    for dataset, reel in product({r[0] for r in rows}, (1, 2, 3)):
+        shown = [(day, s[reel - 1]) for d, s, day in rows if d == dataset]
+        days, symbols = sorted({day for day, _ in shown}), {s for _, s in shown}
+        tests = []
+        for day in days[1:]:
+            sides = [[s for d, s in shown if (d >= day) == later] for later in (False, True)]
+            g = 2 * sum(side.count(s) * math.log(side.count(s) * len(shown) / len(side) / sum(s == t for _, t in shown))
+                        for side in sides for s in symbols if s in side)
+            tests.append((-abs(round(g, 6)), day, len(sides[0]), len(sides[1])))
+        if tests and len(symbols) > 1:
+            g, day, early, late = min(tests)
+            p = min(1.0, chi_square_tail(-g, len(symbols) - 1) * len(tests))
+            want[dataset, reel] = (day, early, late, -g, len(symbols) - 1, p if p >= 1e-9 else 0.0)
+    assert found.keys() == want.keys() and found["new", 1][0] == 4 and found["tied", 2][:4] == (2, 2, 4, 0.0)
+    for key, row in found.items():
+        assert row[:3] == want[key][:3] and row[4] == want[key][4], key
+        assert abs(row[3] - want[key][3]) < 2e-6 and abs(row[5] - want[key][5]) < 1e-6

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from slotflow.plans import log_jobs, spins, text_jobs, wagers
+from slotflow.plans import log_jobs, spins, stream_jobs, text_jobs, wagers
 from slotflow.plans.sql import load
 from tests.conftest import duck_rows, norm_rows
 
@@ -66,6 +66,9 @@ CASES = [
     ("server_log_routes", log_jobs.server_log_routes, "server_log_routes", ["server_lines"], None),
     ("syslog_rows", log_jobs.syslog_rows, "syslog_rows", ["syslog_lines"], None),
     ("log_search", log_jobs.log_search, "log_search", ["syslog_lines", "app_events", "server_lines"], None),
+    ("error_groups", log_jobs.error_groups, "error_groups", ["app_events"], None),
+    ("message_patterns", log_jobs.message_patterns, "message_patterns", ["syslog_lines", "app_events", "server_lines"], None),
+    ("stream_error_incidents", stream_jobs.stream_error_incidents, "stream_error_incidents", ["app_events"], None),
     ("reel_result_documents", log_jobs.reel_result_documents, "reel_result_documents", WAGER_TABLES + ["server_lines", "app_events"], None),
     ("kv_message_fields", log_jobs.kv_message_fields, "kv_message_fields", ["app_events"], None),
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -125,3 +126,25 @@ def test_stream_sink_errors_are_raised(spark, small):
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+
+
+def test_late_errors_join_incidents_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="incidents-")
+    schema = "event_id bigint, app string, host string, ts timestamp, level string, exception_class string"
+    # These events are made up for the test.
+    hour = lambda h, second=0: dt.datetime(2014, 1, 1, h, 0, second, tzinfo=dt.timezone.utc)
+    deliveries = [
+        [(1, "a", "h1", hour(0), " error", "B"), (2, "a", "h2", hour(4), "FATAL", "a"), (3, "a", "h1", hour(2, 1), "warn", "C")],
+        [(1, "a", "h1", hour(0), " error", "B"), (4, "b", "h1", hour(1), "Error", None), (5, "b", "h1", hour(3, 1), "ERROR", None)],
+        [(6, "a", "h1", hour(2), "ERROR", "B")],
+    ]
+    seen = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/feed/app_events.parquet")
+        J.error_incident_stream(stream_table(spark, f"{root}/feed", "app_events"), f"{root}/out", f"{root}/ckpt").awaitTermination()
+        found = BatchStore(f"{root}/out").latest_snapshot(spark, stream_jobs.INCIDENT_SCHEMA).selectExpr(
+            "app", "hour(started_at)", "hour(ended_at)", "errors", "hosts", "exception_classes")
+        seen.append(sorted(tuple(r) for r in found.collect()))
+    lone = [("b", 1, 1, 1, 1, []), ("b", 3, 3, 1, 1, [])]
+    apart = [("a", 0, 0, 1, 1, ["B"]), ("a", 4, 4, 1, 1, ["a"])]
+    assert seen == [apart, apart + lone, [("a", 0, 4, 3, 2, ["B", "a"])] + lone]
