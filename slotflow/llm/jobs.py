@@ -61,6 +61,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_verdicts(read_table(spark, data_dir, "documents"))
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, the documents that it alone removes, with their measures."""
+    return quality.removed_alone(quality.ledger(read_table(spark, data_dir, "documents")))
+
+
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest phrases of two or three words of every language."""
     return phrases.collocations(read_table(spark, data_dir, "documents"))

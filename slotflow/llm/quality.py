@@ -163,6 +163,17 @@ def ablations(rows: DataFrame, policy: Policy = STRICT) -> DataFrame:
     ).drop("bit")
 
 
+def removed_alone(rows: DataFrame, policy: Policy = STRICT) -> DataFrame:
+    """The texts that one rule of a policy removes alone: they would stay if that rule were dropped.
+
+    ``rows`` is a :func:`ledger`, whose bits and measures are all that is read.  Returns ``rule``, ``doc_id`` and the measures;
+    a text that no rule or several rules remove is in no row.
+    """
+    failed = F.col("failures").bitwiseAND(F.lit(policy.mask))
+    rule = F.coalesce(*[F.when(failed == 1 << k, F.lit(rule.name)) for k, rule in enumerate(RULES)])
+    return rows.select(rule.alias("rule"), "doc_id", *MEASURES).where("rule IS NOT NULL")
+
+
 def good_documents(documents: DataFrame, policy: Policy = STRICT) -> DataFrame:
     """The documents that pass the policy, with all their columns."""
     rows = _with_failures(documents.select("text", F.struct("*").alias("document")), RULES)

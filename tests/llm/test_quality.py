@@ -40,6 +40,10 @@ def test_policies_and_ablations_use_the_stored_bits(spark):
     cost = {r.rule: r for r in quality.ablations(rows, quality.STRICT).collect()}
     assert cost["few_words"].failed == 1 and cost["few_words"].alone == 1
     assert cost["symbols"].failed == 2
+    alone = quality.removed_alone(rows).collect()
+    assert {(r.rule, r.doc_id, r.n_words) for r in alone} == {("few_words", 0, 1), ("symbols", 3, 70)}
+    assert all(sum(r.rule == rule for r in alone) == cost[rule].alone for rule in cost)
+    assert {r.doc_id for r in quality.removed_alone(rows, only_length).collect()} == {0}
 
 
 def test_empty_table_null_ids_and_extra_columns(spark):
