@@ -24,7 +24,6 @@ from slotflow.llm.exchange import (PACKED, Found, answers, bucket_count, bucket_
 from slotflow.llm.suffixes import repeated_starts
 
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-_NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 
@@ -36,16 +35,15 @@ class Runs:
     start: np.ndarray    # first place, in the bytes of the slice
     places: np.ndarray
     anchor: np.ndarray
-    inside: np.ndarray   # whether the anchor has more than one place in the run's own bytes
+    inside: np.ndarray   # whether the anchor has more than one place in the run's own bytes; empty unless asked for
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, inner: int) -> Runs:
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, inner: int, inside: bool = False) -> Runs:
     """Cut the places at which ``length`` bytes of one text start into runs by anchor."""
     n, sizes = len(data), np.diff(offsets)
-    doc = np.repeat(np.arange(len(sizes)), sizes)
-    left = offsets[1:][doc] - np.arange(n)
     count = n - length + 1
-    if count <= 0 or not (left >= length).any():
+    fits = np.maximum(sizes - length + 1, 0)
+    if not fits.any():
         return Runs(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64), np.zeros(0, bool))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[data] * powers_of(BASE, n))])
     inner_codes = low = mix((sums[inner:] - sums[:-inner]) * powers_of(_INVERSE, n - inner + 1))
@@ -55,19 +53,24 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, inner: int
         width *= 2
     if wanted > width:
         low = np.minimum(low[:len(low) - (wanted - width)], low[wanted - width:])
-    whole = left[:count] >= length
-    low, doc = np.where(whole, low[:count], _NONE), doc[:count]
+    # Whether a string of full length starts at a place; the last places of each text keep the runs of texts apart.
+    whole = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([fits, sizes - fits]).ravel())[:count]
+    low = low[:count]
     new = np.ones(count, bool)
-    new[1:] = (low[1:] != low[:-1]) | (doc[1:] != doc[:-1]) | (whole[1:] != whole[:-1])
+    new[1:] = (low[1:] != low[:-1]) | (whole[1:] != whole[:-1])
+    new[offsets[:-1][offsets[:-1] < count]] = True
     starts = np.flatnonzero(new)
     places = np.diff(np.append(starts, count))
     kept = whole[starts]
-    starts, places, anchor = starts[kept], places[kept], low[starts][kept]
+    starts, places = starts[kept], places[kept]
+    anchor, doc = low[starts], np.searchsorted(offsets, starts, side="right") - 1
+    if not inside:
+        return Runs(doc, starts, places, anchor, np.zeros(0, bool))
     views = np.lib.stride_tricks.sliding_window_view(inner_codes, wanted)
     first = starts + (views[starts] == anchor[:, None]).argmax(axis=1)
     end = starts + places - 1
     last = end + wanted - 1 - (views[end] == anchor[:, None])[:, ::-1].argmax(axis=1)
-    return Runs(doc[starts], starts, places, anchor, first != last)
+    return Runs(doc, starts, places, anchor, first != last)
 
 
 def _twice(ids: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -98,17 +101,14 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, inner: int =
     source = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                               F.xxhash64("doc_id", "text").alias("row")).withColumn("target", target_of("row", targets))
 
-    def runs_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Runs]:
-        data, offsets = text_buffers(batch.column("text"))
-        return data, offsets, anchored_runs(data, offsets, length, inner)
-
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, _, runs = runs_of(batch)
+        runs = anchored_runs(*text_buffers(batch.column("text")), length, inner, inside=True)
         doc, anchor = (np.repeat(x, 1 + runs.inside) for x in (runs.doc, runs.anchor))
         return pack(batch.column("row").to_numpy()[doc], bucket_of(anchor, buckets), _short(anchor))
 
     def candidates(batch: pa.RecordBatch, found: Found) -> pa.RecordBatch:
-        data, offsets, runs = runs_of(batch)
+        data, offsets = text_buffers(batch.column("text"))
+        runs = anchored_runs(data, offsets, length, inner)
         bucket = bucket_of(runs.anchor, buckets)
         kept = found.has(batch.column("row"), runs.doc, bucket, _short(runs.anchor))
         doc, start = runs.doc[kept], runs.start[kept]
