@@ -32,7 +32,7 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     """The quote level and the content of every line."""
     out = []
     for line in text.split("\n"):
-        marks = MARKS.match(line)
+        marks = MARKS.match(line) if ">" in line else None
         out.append((marks[0].count(">"), line[marks.end():]) if marks else (0, line))
     return out
 
@@ -65,22 +65,25 @@ def _hash(text: str) -> int:
 
 
 _PASSAGE = pa.list_(pa.struct([("hash", pa.int64()), ("size", pa.int64())]))
-PARSED = ("message_id bigint, sent bigint, own_text string, said array<struct<hash:bigint,size:bigint>>, "
-          "quoted array<struct<hash:bigint,size:bigint>>")
+PARSED = "message_id bigint, sent bigint, said array<struct<hash:bigint,size:bigint>>, quoted array<struct<hash:bigint,size:bigint>>"
 
 
 def _parse(batches):
     for batch in batches:
-        own, said, quoted = [], [], []
+        said, quoted = [], []
         for text in batch.column("text").to_pylist():
-            lines = quote_levels(text or "")
-            found = [(level, " ".join(own_lines)) for level, own_lines in passages(lines)]
-            own.append(None if text is None else without_quotes(lines))
+            found = [(level, " ".join(own_lines)) for level, own_lines in passages(quote_levels(text or ""))]
             for level, into in ((0, said), (1, quoted)):
                 into.append([{"hash": _hash(p), "size": len(p)} for lv, p in found if lv == level])
-        yield pa.RecordBatch.from_arrays([batch.column("message_id"), batch.column("sent"), pa.array(own, pa.string()),
-                                          pa.array(said, _PASSAGE), pa.array(quoted, _PASSAGE)],
-                                         names=["message_id", "sent", "own_text", "said", "quoted"])
+        yield pa.RecordBatch.from_arrays([batch.column("message_id"), batch.column("sent"), pa.array(said, _PASSAGE),
+                                          pa.array(quoted, _PASSAGE)], names=["message_id", "sent", "said", "quoted"])
+
+
+def _own_texts(batches):
+    for batch in batches:
+        own = [None if text is None else without_quotes(quote_levels(text)) for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("message_id"), batch.column("sent"), pa.array(own, pa.string())],
+                                         names=["message_id", "sent", "own_text"])
 
 
 # What a key holds besides a piece of text, and its weight: each outweighs all before it together.
@@ -88,7 +91,11 @@ ALONE, WHOLE, AFTER, BEFORE, BELOW, DEEPER = 1, 2, 4, 8, 16, 32
 
 
 def _mixed(*parts: int) -> int:
-    return _hash(",".join(map(str, parts)))
+    """One signed 64-bit code for a sequence of codes."""
+    code = 0
+    for part in parts:
+        code = (code + part) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
+    return code - ((code & 1 << 63) << 1)
 
 
 def keys(found: list[tuple[int, list[str]]], levels: range) -> Iterator[tuple[int, int, int, int, int, int, int]]:
@@ -204,7 +211,7 @@ def conversations(messages: DataFrame) -> DataFrame:
     folder = run_folder(messages.sparkSession, "threads")
     source = messages.select(F.col("message_id").cast("bigint").alias("message_id"),
                              F.coalesce(F.col("sent").cast("bigint"), F.lit(0)).alias("sent"), "text").where("message_id IS NOT NULL")
-    parsed = source.mapInArrow(_parse, PARSED)
+    parsed = _stored(source.mapInArrow(_parse, PARSED), f"{folder}/parsed")
     links = _stored(replies(source, parsed, folder), f"{folder}/links")
     # Each step doubles the way that a message has looked back.
     seen = links.select("message_id", F.col("reply_to").alias("top"), F.lit(1).cast("bigint").alias("depth"))
@@ -216,6 +223,7 @@ def conversations(messages: DataFrame) -> DataFrame:
         seen = step.drop("moved")
         if step.where("moved").isEmpty():
             break
-    return (parsed.select("message_id", "sent", "own_text").join(seen, "message_id", "left").join(links, "message_id", "left")
+    own = source.mapInArrow(_own_texts, "message_id bigint, sent bigint, own_text string")
+    return (own.join(seen, "message_id", "left").join(links, "message_id", "left")
             .select(F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     "sent", "message_id", "reply_to", F.col("own_text").alias("text")))
