@@ -213,16 +213,18 @@ def conversations(messages: DataFrame) -> DataFrame:
                              F.coalesce(F.col("sent").cast("bigint"), F.lit(0)).alias("sent"), "text").where("message_id IS NOT NULL")
     parsed = _stored(source.mapInArrow(_parse, PARSED), f"{folder}/parsed")
     links = _stored(replies(source, parsed, folder), f"{folder}/links")
-    # Each step doubles the way that a message has looked back.
-    seen = links.select("message_id", F.col("reply_to").alias("top"), F.lit(1).cast("bigint").alias("depth"))
-    while True:
-        above = seen.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        step = seen.join(above, "top", "left").select(
+    # Each step doubles the way that a message has looked back; those that have reached the beginning take no further part.
+    climbing = seen = links.select("message_id", F.col("reply_to").alias("top"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done"))
+    arrived = None
+    while arrived is None or not climbing.isEmpty():
+        above = seen.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("done").alias("ends"))
+        step = climbing.drop("done").join(above, "top", "left").select(
             "message_id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved")).checkpoint()
-        seen = step.drop("moved")
-        if step.where("moved").isEmpty():
-            break
+            F.coalesce("ends", F.lit(True)).alias("done")).checkpoint()
+        arrived = step.where("done") if arrived is None else arrived.unionByName(step.where("done"))
+        climbing = step.where("NOT done")
+        seen = arrived.unionByName(climbing)
+    seen = arrived.drop("done")
     own = source.mapInArrow(_own_texts, "message_id bigint, sent bigint, own_text string")
     return (own.join(seen, "message_id", "left").join(links, "message_id", "left")
             .select(F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
