@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from slotflow.operators import likes as L
 from slotflow.plans import log_jobs, spins, stream_jobs, wagers
 from slotflow.sources.tables import read_table, stream_table
@@ -148,3 +150,19 @@ def test_late_errors_join_incidents_across_restarts(spark):
     lone = [("b", 1, 1, 1, 1, []), ("b", 3, 3, 1, 1, [])]
     apart = [("a", 0, 0, 1, 1, ["B"]), ("a", 4, 4, 1, 1, ["a"])]
     assert seen == [apart, apart + lone, [("a", 0, 4, 3, 2, ["B", "a"])] + lone]
+
+
+STATEFUL = {
+    "rtp_report": ("wager_lines", lambda rows, manifest, paytable, *to: J.rtp_report_stream(rows, manifest, paytable, *to)),
+}
+
+
+@pytest.mark.parametrize("job", STATEFUL)
+def test_waiting_files_share_a_batch(spark, small, tmp_path, job):
+    table, start = STATEFUL[job]
+    rows = read_table(spark, small, table)
+    rows.repartition(4).write.parquet(f"{tmp_path}/{table}.parquet")
+    query = start(stream_table(spark, str(tmp_path), table), read_table(spark, small, "log_manifest"),
+                  read_table(spark, small, "paytable"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [rows.count()]
