@@ -154,6 +154,7 @@ def test_late_errors_join_incidents_across_restarts(spark):
 
 STATEFUL = {
     "rtp_report": ("wager_lines", lambda rows, manifest, paytable, *to: J.rtp_report_stream(rows, manifest, paytable, *to)),
+    "symbol_counts": ("wager_lines", lambda rows, manifest, _, *to: J.symbol_count_stream(rows, manifest, *to)),
 }
 
 
