@@ -156,6 +156,7 @@ STATEFUL = {
     "rtp_report": ("wager_lines", lambda rows, manifest, paytable, *to: J.rtp_report_stream(rows, manifest, paytable, *to)),
     "symbol_counts": ("wager_lines", lambda rows, manifest, _, *to: J.symbol_count_stream(rows, manifest, *to)),
     "error_incidents": ("app_events", lambda rows, _, __, *to: J.error_incident_stream(rows, *to)),
+    "combo_counts": ("wager_lines", lambda rows, manifest, _, *to: J.combo_count_stream(rows, manifest, *to)),
 }
 
 
