@@ -157,6 +157,7 @@ STATEFUL = {
     "symbol_counts": ("wager_lines", lambda rows, manifest, _, *to: J.symbol_count_stream(rows, manifest, *to)),
     "error_incidents": ("app_events", lambda rows, _, __, *to: J.error_incident_stream(rows, *to)),
     "combo_counts": ("wager_lines", lambda rows, manifest, _, *to: J.combo_count_stream(rows, manifest, *to)),
+    "like_counts": ("like_rows", lambda rows, _, __, *to: J.like_count_stream(rows, *to)),
 }
 
 
