@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from slotflow import session
 from slotflow.operators import likes as L
 from slotflow.plans import log_jobs, spins, stream_jobs, wagers
 from slotflow.sources.tables import read_table, stream_table
@@ -170,3 +171,31 @@ def test_waiting_files_share_a_batch(spark, small, tmp_path, job):
                   read_table(spark, small, "paytable"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [rows.count()]
+
+
+def _state_partitions(checkpoint):
+    """The number of state partitions of each stateful step."""
+    return {len([p for p in step.iterdir() if p.name.isdigit()]) for step in (checkpoint / "state").iterdir()}
+
+
+@pytest.mark.parametrize("job", ["error_incidents"])
+def test_state_partitions_are_bounded_and_kept(spark, small, tmp_path, monkeypatch, job):
+    table, start = STATEFUL[job]
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    rows, before = read_table(spark, small, table).limit(200), spark.conf.get(setting)
+
+    def run(name, most):
+        monkeypatch.setattr(session, "STATE_PARTITIONS", most)
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+        start(stream_table(spark, str(tmp_path), table), read_table(spark, small, "log_manifest"),
+              read_table(spark, small, "paytable"), f"{tmp_path}/{name}/out", f"{tmp_path}/{name}/checkpoint").awaitTermination()
+        assert spark.conf.get(setting) == str(cores + 3)
+        return _state_partitions(tmp_path / name / "checkpoint")
+
+    try:
+        spark.conf.set(setting, cores + 3)
+        assert run("bounded", 1) == {cores}
+        assert run("free", cores + 5) == {cores + 3}
+        assert run("free", 1) == {cores + 3}
+    finally:
+        spark.conf.set(setting, before)
