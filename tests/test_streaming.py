@@ -178,7 +178,7 @@ def _state_partitions(checkpoint):
     return {len([p for p in step.iterdir() if p.name.isdigit()]) for step in (checkpoint / "state").iterdir()}
 
 
-@pytest.mark.parametrize("job", ["error_incidents", "combo_counts"])
+@pytest.mark.parametrize("job", ["error_incidents", "combo_counts", "like_counts"])
 def test_state_partitions_are_bounded_and_kept(spark, small, tmp_path, monkeypatch, job):
     table, start = STATEFUL[job]
     cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
